@@ -1,0 +1,28 @@
+-- Slots labelled OCCUPIED or STILL_AVAILABLE against the last scrape of
+-- their course, channel and service date.
+WITH canon AS (
+  SELECT COALESCE(a.canonical_name, s.course_name) AS course_name,
+         s.source_channel, s.scrape_timestamp, s.tee_date, s.tee_time, s.price
+  FROM tee_sightings s LEFT JOIN course_aliases a ON s.course_name = a.raw_name
+  WHERE s.tee_date >= DATE '2026-02-03'
+),
+keyed AS (
+  SELECT * FROM canon
+  WHERE course_name IS NOT NULL AND source_channel IS NOT NULL AND tee_date IS NOT NULL
+),
+slots AS (
+  SELECT course_name, source_channel, tee_date, tee_time,
+         MIN(scrape_timestamp) AS first_seen_at, MAX(scrape_timestamp) AS last_seen_at,
+         AVG(price) AS avg_slot_price
+  FROM keyed GROUP BY course_name, source_channel, tee_date, tee_time
+),
+last_scrape AS (
+  SELECT course_name, source_channel, tee_date, MAX(scrape_timestamp) AS last_scrape_of_day
+  FROM keyed GROUP BY course_name, source_channel, tee_date
+)
+SELECT s.course_name, s.source_channel, s.tee_date, s.tee_time, s.first_seen_at, s.last_seen_at,
+       l.last_scrape_of_day,
+       CASE WHEN s.last_seen_at < l.last_scrape_of_day THEN 'OCCUPIED' ELSE 'STILL_AVAILABLE' END AS occupancy_status,
+       date_sub('minute', s.first_seen_at, s.last_seen_at)::BIGINT AS minutes_available,
+       s.avg_slot_price
+FROM slots s JOIN last_scrape l USING (course_name, source_channel, tee_date)

@@ -1,0 +1,33 @@
+-- Four-state lifecycle of each slot against its day's scrape bounds.
+WITH canon AS (
+  SELECT COALESCE(a.canonical_name, s.course_name) AS course_name,
+         s.source_channel, s.scrape_timestamp, s.tee_date, s.tee_time, s.price
+  FROM tee_sightings s LEFT JOIN course_aliases a ON s.course_name = a.raw_name
+),
+keyed AS (
+  SELECT * FROM canon
+  WHERE course_name IS NOT NULL AND source_channel IS NOT NULL AND tee_date IS NOT NULL
+),
+slots AS (
+  SELECT course_name, source_channel, tee_date, tee_time,
+         MIN(scrape_timestamp) AS first_seen_at, MAX(scrape_timestamp) AS last_seen_at,
+         -- latest timed priced sighting, highest price on ties; untimed rows only as a last resort
+         COALESCE(arg_max(price, {'t': scrape_timestamp, 'p': price})
+                    FILTER (WHERE price IS NOT NULL AND scrape_timestamp IS NOT NULL),
+                  MAX(price) FILTER (WHERE scrape_timestamp IS NULL)) AS current_price
+  FROM keyed GROUP BY course_name, source_channel, tee_date, tee_time
+),
+bounds AS (
+  SELECT course_name, source_channel, tee_date,
+         MIN(scrape_timestamp) AS first_scrape, MAX(scrape_timestamp) AS last_scrape
+  FROM keyed GROUP BY course_name, source_channel, tee_date
+)
+SELECT s.course_name, s.source_channel, s.tee_date, s.tee_time, s.first_seen_at, s.last_seen_at,
+       b.first_scrape, b.last_scrape,
+       CASE WHEN s.first_seen_at = b.first_scrape AND s.last_seen_at = b.last_scrape THEN 'STILL_AVAILABLE'
+            WHEN s.first_seen_at = b.first_scrape AND s.last_seen_at < b.last_scrape THEN 'SOLD_OUT'
+            WHEN s.first_seen_at > b.first_scrape AND s.last_seen_at = b.last_scrape THEN 'ADDED_LATER'
+            WHEN s.first_seen_at > b.first_scrape AND s.last_seen_at < b.last_scrape THEN 'ADDED_AND_SOLD'
+       END AS lifecycle_status,
+       s.current_price
+FROM slots s JOIN bounds b USING (course_name, source_channel, tee_date)
