@@ -224,8 +224,12 @@ def cell_class(self_price: Column | str, market_price: Column | str) -> Column:
 
 
 def format_price(x: Column | str) -> Column:
-    """'$49.50' style text, '-' for null."""
-    return F.coalesce(F.format_string("$%.2f", round_half_away(x, 2)), F.lit("-"))
+    """'$49.50' style text, '-' for null.
+
+    The null test comes first: the formatter would print a null as text.
+    """
+    c = col_of(x)
+    return F.when(c.isNull(), F.lit("-")).otherwise(F.format_string("$%.2f", round_half_away(c, 2)))
 
 
 def course_label(name: Column | str) -> Column:

@@ -9,13 +9,23 @@ result as a lazy DataFrame. Parameters come from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwatch.config import DEFAULT_SETTINGS, MarketSettings
+from slotwatch.operators import approx as AP
+from slotwatch.operators import availability as AV
+from slotwatch.operators import benchmark_views as BV
+from slotwatch.operators import canonical as CN
+from slotwatch.operators import daily_views as DV
+from slotwatch.operators import history as H
 from slotwatch.operators import lifecycle as L
+from slotwatch.operators import quality as Q
+from slotwatch.operators import scrapes as SC
+from slotwatch.operators import summary as S
 from slotwatch.operators.canonical import canonicalize
 from slotwatch.plans import reports as R
-from slotwatch.sources.dimensions import read_alias_map
-from slotwatch.sources.observations import read_sightings
+from slotwatch.sources.dimensions import read_alias_map, read_channels, read_roster
+from slotwatch.sources.observations import read_sightings, table_path
 
 
 def _inputs(spark: SparkSession, base_dir: str, settings: MarketSettings):
@@ -85,3 +95,223 @@ def benchmark_report_brand(spark: SparkSession, base_dir: str, settings: MarketS
 def benchmark_report_by_channel(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     obs, aliases = _inputs(spark, base_dir, settings)
     return R.benchmark_report_by_channel(obs, aliases)
+
+
+# --- cross-channel availability -------------------------------------------
+
+
+def _availability(spark: SparkSession, base_dir: str, settings: MarketSettings):
+    obs, aliases = _inputs(spark, base_dir, settings)
+    channels = read_channels(spark, base_dir, settings.max_inline_rows)
+    avail = AV.channel_availability(canonicalize(obs, aliases), channels.names, channels.preferred)
+    return avail, channels
+
+
+def channel_availability(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _availability(spark, base_dir, settings)[0]
+
+
+def channel_availability_summary(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    avail, channels = _availability(spark, base_dir, settings)
+    return AV.availability_summary(avail, channels.preferred)
+
+
+def channel_price_spread(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    avail, channels = _availability(spark, base_dir, settings)
+    return AV.channel_price_spread(avail, channels.names, channels.preferred)
+
+
+def slot_table_available(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    avail, channels = _availability(spark, base_dir, settings)
+    return AV.slot_table(avail, channels.names, "available")
+
+
+def slot_table_occupied(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    avail, channels = _availability(spark, base_dir, settings)
+    return AV.slot_table(avail, channels.names, "occupied")
+
+
+# --- price history ----------------------------------------------------------
+
+
+def price_history(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return H.price_history(obs, aliases, *settings.history_range)
+
+
+def _history_long(spark: SparkSession, base_dir: str, settings: MarketSettings):
+    roster = read_roster(spark, base_dir, settings.max_inline_rows)
+    long = H.history_long(price_history(spark, base_dir, settings), roster.courses, settings.monitored_course)
+    return long, roster
+
+
+def history_long(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _history_long(spark, base_dir, settings)[0]
+
+
+def history_wide(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    long, roster = _history_long(spark, base_dir, settings)
+    return H.history_wide(long, roster.courses, settings.monitored_course)
+
+
+def history_with_tooltip(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    long, roster = _history_long(spark, base_dir, settings)
+    return H.history_with_tooltip(long, roster.courses, settings.monitored_course)
+
+
+# --- views of the daily market report ---------------------------------------
+
+
+def _preferred(spark: SparkSession, base_dir: str, settings: MarketSettings, mode: str) -> DataFrame:
+    return DV.preferred_channel(daily_market_report(spark, base_dir, settings), settings.preferred_channel, mode)
+
+
+def preferred_channel_all_courses(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _preferred(spark, base_dir, settings, "coalesce")
+
+
+def preferred_channel_row_mode(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return _preferred(spark, base_dir, settings, "row")
+
+
+def preferred_channel_daily(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The monitored course's preferred-channel row per service date.
+
+    The market of a date needs every course, so only the course filter is
+    applied after the report; the pick itself runs on that course's rows.
+    """
+    report = daily_market_report(spark, base_dir, settings)
+    own = report.filter(F.col("course_name") == F.lit(settings.monitored_course))
+    return DV.preferred_channel(own, settings.preferred_channel, "coalesce").drop("course_name")
+
+
+def day_kpis(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return DV.day_kpis(daily_market_report(spark, base_dir, settings), settings.preferred_channel)
+
+
+def day_detail(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return DV.day_detail(preferred_channel_all_courses(spark, base_dir, settings))
+
+
+def competitor_table(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return DV.competitor_table(daily_market_report(spark, base_dir, settings), settings.monitored_course)
+
+
+def day_bands(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return DV.day_bands(daily_market_report(spark, base_dir, settings))
+
+
+def month_summary(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return DV.month_summary(daily_market_report(spark, base_dir, settings))
+
+
+def weekday_demand_profile(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return DV.weekday_demand_profile(daily_market_report(spark, base_dir, settings))
+
+
+def occupancy_by_tee_hour(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return DV.occupancy_by_tee_hour(R.labeled_slots(obs, aliases, settings))
+
+
+def calendar_month(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Month grid of the monitored course. Every value of a service date
+    depends only on that date's rows, so the scan is limited to the month."""
+    first, last = DV.month_bounds(settings.calendar_year, settings.calendar_month)
+    obs, aliases = _inputs(spark, base_dir, settings)
+    month_obs = obs.filter(F.col("tee_date").between(F.lit(first), F.lit(last)))
+    report = R.daily_market_report(month_obs, aliases, settings)
+    own = report.filter(F.col("course_name") == F.lit(settings.monitored_course))
+    preferred = DV.preferred_channel(own, settings.preferred_channel, "coalesce")
+    return DV.calendar_month(spark, preferred, settings.calendar_year, settings.calendar_month)
+
+
+def filter_options(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return DV.filter_options(
+        daily_market_report(spark, base_dir, settings), benchmark_report_all(spark, base_dir, settings)
+    )
+
+
+# --- views of the benchmark --------------------------------------------------
+
+
+def benchmark_cells(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return BV.benchmark_cells(benchmark_report_all(spark, base_dir, settings), settings.monitored_course)
+
+
+def benchmark_rank_counts(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return BV.rank_counts(benchmark_report_all(spark, base_dir, settings), settings.monitored_course)
+
+
+def benchmark_rank_counts_all_courses(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return BV.rank_counts_all_courses(benchmark_report_all(spark, base_dir, settings))
+
+
+def price_trend(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return BV.price_trend(benchmark_report_all(spark, base_dir, settings), settings.monitored_course)
+
+
+def competitor_matrix(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    roster = read_roster(spark, base_dir, settings.max_inline_rows)
+    slots = R.benchmark_slots(obs, aliases, settings.as_of_range, settings.benchmark_service_range)
+    return BV.competitor_matrix(S.benchmark_daily_summary(slots), roster.courses, settings.monitored_course)
+
+
+# --- names, quality and scrape views -----------------------------------------
+
+
+def canonical_course_names(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return CN.canonical_course_names(obs, aliases)
+
+
+def alias_candidates(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs = read_sightings(spark, base_dir)
+    aliases = spark.read.parquet(table_path(base_dir, "course_aliases"))
+    roster = spark.read.parquet(table_path(base_dir, "course_roster"))
+    return CN.alias_candidates(obs, aliases, roster)
+
+
+def course_sightings(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return CN.course_sightings(obs, aliases, settings.audit_course)
+
+
+def data_quality_report(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    channels = read_channels(spark, base_dir, settings.max_inline_rows)
+    return Q.data_quality_report(read_sightings(spark, base_dir), channels.names)
+
+
+def duplicate_sightings(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return Q.duplicate_sightings(read_sightings(spark, base_dir))
+
+
+def scrape_coverage(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return SC.scrape_coverage(canonicalize(obs, aliases))
+
+
+def scrape_deltas(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return SC.scrape_deltas(canonicalize(obs, aliases))
+
+
+def slot_price_changes(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return SC.slot_price_changes(canonicalize(obs, aliases))
+
+
+def lead_time_price_curve(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return SC.lead_time_price_curve(canonicalize(obs, aliases))
+
+
+def approx_distinct_slots(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return AP.approx_distinct_slots(canonicalize(obs, aliases))
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return AP.approx_price_quantiles(canonicalize(obs, aliases))
