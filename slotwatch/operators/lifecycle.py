@@ -90,6 +90,18 @@ def slot_lifecycle(obs: DataFrame) -> DataFrame:
     )
 
 
+def slot_lifecycle_counts(obs: DataFrame) -> DataFrame:
+    """Slot lifecycle with the number of sightings (repeats included)
+    instead of minutes on the market, as kept by the streaming job."""
+    return obs.groupBy(*SLOT_KEY).agg(
+        F.min("scrape_timestamp").alias("first_seen_at"),
+        F.max("scrape_timestamp").alias("last_seen_at"),
+        F.count_distinct("scrape_timestamp").alias("scrape_count"),
+        F.count(F.lit(1)).alias("sighting_count"),
+        *_price_aggs(),
+    )
+
+
 def day_bounds(obs: DataFrame) -> DataFrame:
     """First and last scrape per (course, channel, service date), with the
     number of distinct scrapes and of distinct tee times (null counts as one)."""

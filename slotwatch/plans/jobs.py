@@ -25,6 +25,8 @@ from slotwatch.operators import summary as S
 from slotwatch.operators.canonical import canonicalize
 from slotwatch.plans import reports as R
 from slotwatch.sources.dimensions import read_alias_map, read_channels, read_roster
+from slotwatch.session import scratch_path
+from slotwatch.sources.ingest import ingest_observations as _ingest
 from slotwatch.sources.observations import read_sightings, table_path
 
 
@@ -315,3 +317,16 @@ def approx_distinct_slots(spark: SparkSession, base_dir: str, settings: MarketSe
 def approx_price_quantiles(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     obs, aliases = _inputs(spark, base_dir, settings)
     return AP.approx_price_quantiles(canonicalize(obs, aliases))
+
+
+# --- stored tables -------------------------------------------------------------
+
+
+def ingest_observations(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store the sightings as the observation table, in a fresh folder below
+    the session's shared checkpoint root, with its check report beside it."""
+    channels = read_channels(spark, base_dir, settings.max_inline_rows)
+    root = scratch_path(spark, "observation-table")
+    return _ingest(
+        spark, table_path(base_dir, "tee_sightings"), f"{root}/observations", f"{root}/checks", channels.names
+    )

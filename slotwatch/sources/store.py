@@ -1,0 +1,99 @@
+"""Batch-keyed observation store used by the incremental jobs.
+
+Each arriving batch of sightings is written to its own folder,
+``<root>/batch=<id>/<part>=<value>/``, partitioned by the column the
+downstream report is recomputed by (service date or scrape day). Writing a
+batch again replaces only its own folder, so replaying a batch after a crash
+never double-counts it. Reading the store with a filter on the partition
+column prunes to the partitions a batch touched.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from slotwatch.sources.observations import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+
+# Above this many touched partition values a batch is matched to the store
+# by a join instead of a literal partition filter.
+MAX_LITERAL_PARTITIONS = 10_000
+
+
+@dataclass(frozen=True)
+class PartitionSpec:
+    """How sightings map to store and sink partitions."""
+
+    name: str
+    data_type: T.DataType
+    expr: Column
+
+    @staticmethod
+    def service_date() -> "PartitionSpec":
+        return PartitionSpec("tee_date", T.DateType(), F.col("tee_date"))
+
+    @staticmethod
+    def scrape_day() -> "PartitionSpec":
+        return PartitionSpec("scrape_day", T.DateType(), F.to_date("scrape_timestamp"))
+
+
+class ObservationStore:
+    def __init__(self, spark: SparkSession, root: str, spec: PartitionSpec):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.spec = spec
+
+    def _schema(self) -> T.StructType:
+        fields = list(OBSERVATION_SCHEMA.fields)
+        if self.spec.name not in OBSERVATION_COLUMNS:
+            fields.append(T.StructField(self.spec.name, self.spec.data_type, True))
+        return T.StructType([*fields, T.StructField("batch", T.StringType(), True)])
+
+    def write_batch(self, batch: DataFrame, batch_id: str) -> None:
+        """Store one batch, replacing any earlier attempt of the same batch."""
+        rows = batch.select(*OBSERVATION_COLUMNS)
+        if self.spec.name not in OBSERVATION_COLUMNS:
+            rows = rows.withColumn(self.spec.name, self.spec.expr)
+        # Cluster by the partition column so each partition gets few files;
+        # the rebalance lets adaptive execution split a hot date over tasks.
+        (
+            rows.hint("rebalance", self.spec.name)
+            .write.mode("overwrite")
+            .partitionBy(self.spec.name)
+            .parquet(f"{self.root}/batch={batch_id}")
+        )
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self._schema()).option("basePath", self.root).parquet(self.root)
+
+    def touched(self, batch: DataFrame) -> DataFrame:
+        """Distinct partition values of a batch."""
+        return batch.select(self.spec.expr.alias(self.spec.name)).distinct()
+
+    def read_touched(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All stored rows of the partitions the batch touched, and those
+        partition values.
+
+        A bounded list of values becomes a literal filter, which prunes the
+        store's partitions at planning time; a longer one is a null-safe semi
+        join on the partition column.
+        """
+        touched = self.touched(batch)
+        name = self.spec.name
+        values = [r[0] for r in touched.limit(MAX_LITERAL_PARTITIONS + 1).collect()]
+        stored = self.read()
+        if len(values) <= MAX_LITERAL_PARTITIONS:
+            present = [v for v in values if v is not None]
+            cond = F.col(name).isin(present) if present else F.lit(False)
+            if len(present) < len(values):
+                cond = cond | F.col(name).isNull()
+            return stored.filter(cond), touched
+        matched = stored.join(
+            touched.withColumnRenamed(name, "_touched"),
+            stored[name].eqNullSafe(F.col("_touched")),
+            "left_semi",
+        )
+        return matched, touched
