@@ -330,3 +330,26 @@ def ingest_observations(spark: SparkSession, base_dir: str, settings: MarketSett
     return _ingest(
         spark, table_path(base_dir, "tee_sightings"), f"{root}/observations", f"{root}/checks", channels.names
     )
+
+
+# --- models ----------------------------------------------------------------------
+
+
+def sellout_classifier(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Sell-out probability of every slot of the scored service dates."""
+    from slotwatch.models.sellout import slot_examples, sellout_scores
+
+    obs, aliases = _inputs(spark, base_dir, settings)
+    examples = slot_examples(canonicalize(obs, aliases), settings.service_start)
+    scores, _ = sellout_scores(
+        examples, settings.model_train_range, settings.model_score_from, settings.model_seed
+    )
+    return scores
+
+
+def market_price_forecast(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Daily price forecast per course for the two weeks after the cutoff."""
+    from slotwatch.models.forecast import price_forecast
+
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return price_forecast(canonicalize(obs, aliases), settings.model_train_range[1])
