@@ -32,16 +32,34 @@ def _day_after(d: dt.date) -> dt.datetime:
 
 def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> DataFrame:
     """Forecast per (course, upcoming service date) from sightings scraped up
-    to ``cutoff``; ``obs`` holds canonical courses."""
+    to ``cutoff``; ``obs`` holds canonical courses.
+
+    The sightings are scanned once into price sums per (course, service
+    date, lead days, known by the cutoff). That aggregate is small (bounded
+    by courses x dates x lead days), is checkpointed to cut its lineage, and
+    feeds every part of the forecast.
+    """
     base = obs.filter(
         F.col("course_name").isNotNull() & F.col("tee_date").isNotNull() & F.col("price").isNotNull()
     )
-    known = base.filter(
-        F.col("scrape_timestamp").isNotNull()
-        & (F.col("scrape_timestamp") < F.lit(_day_after(cutoff)).cast("timestamp_ntz"))
+    known_flag = F.col("scrape_timestamp").isNotNull() & (
+        F.col("scrape_timestamp") < F.lit(_day_after(cutoff)).cast("timestamp_ntz")
+    )
+    sums = (
+        base.groupBy(
+            "course_name",
+            "tee_date",
+            F.datediff("tee_date", F.to_date("scrape_timestamp")).alias("lead_days"),
+            F.coalesce(known_flag, F.lit(False)).alias("known"),
+        )
+        .agg(F.sum("price").alias("p_sum"), F.count(F.lit(1)).alias("p_n"))
+        .checkpoint()
     )
+    known = sums.filter(F.col("known"))
     past = known.filter(F.col("tee_date") <= F.lit(cutoff))
-    daily = past.groupBy("course_name", "tee_date").agg(F.avg("price").alias("day_price"))
+    daily = past.groupBy("course_name", "tee_date").agg(
+        (F.sum("p_sum") / F.sum("p_n")).alias("day_price")
+    )
     profile = daily.groupBy("course_name", C.iso_weekday("tee_date").alias("weekday")).agg(
         F.avg("day_price").alias("weekday_price")
     )
@@ -49,8 +67,9 @@ def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> D
         F.avg("day_price").alias("course_price"), F.count(F.lit(1)).alias("history_dates")
     )
     # lead-time curve: mean price by lead days relative to the final-day mean
-    lead = F.datediff("tee_date", F.to_date("scrape_timestamp"))
-    by_lead = past.groupBy("course_name", lead.alias("lead_days")).agg(F.avg("price").alias("lead_price"))
+    by_lead = past.groupBy("course_name", "lead_days").agg(
+        (F.sum("p_sum") / F.sum("p_n")).alias("lead_price")
+    )
     final = by_lead.filter(F.col("lead_days") == 0).select(
         "course_name", F.col("lead_price").alias("final_price")
     )
@@ -61,7 +80,7 @@ def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> D
     upcoming_seen = (
         known.filter(F.col("tee_date") > F.lit(cutoff))
         .groupBy("course_name", "tee_date")
-        .agg(F.avg("price").alias("early_price"))
+        .agg((F.sum("p_sum") / F.sum("p_n")).alias("early_price"))
         .withColumn("lead_days", F.datediff("tee_date", F.lit(cutoff)))
     )
     spine = course_mean.select(
@@ -71,17 +90,18 @@ def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> D
         F.explode(
             F.sequence(F.lit(cutoff + dt.timedelta(days=1)), F.lit(cutoff + dt.timedelta(days=horizon_days)))
         ).alias("tee_date"),
-    )
-    with_profile = spine.join(
-        profile, (spine["course_name"] == profile["course_name"]) & (C.iso_weekday(spine["tee_date"]) == profile["weekday"]), "left"
-    ).select(spine["*"], profile["weekday_price"])
-    with_early = with_profile.join(upcoming_seen, ["course_name", "tee_date"], "left").join(
-        curve, ["course_name", "lead_days"], "left"
+    ).withColumn("weekday", C.iso_weekday("tee_date"))
+    with_early = (
+        spine.join(profile, ["course_name", "weekday"], "left")
+        .join(upcoming_seen, ["course_name", "tee_date"], "left")
+        .join(curve, ["course_name", "lead_days"], "left")
     )
     profile_price = F.coalesce(F.col("weekday_price"), F.col("course_price"))
     adjusted = F.col("early_price") * F.coalesce(F.col("lead_factor"), F.lit(1.0))
     forecast = F.when(F.col("early_price").isNotNull(), (adjusted + profile_price) / 2).otherwise(profile_price)
-    actual = base.groupBy("course_name", "tee_date").agg(F.avg("price").alias("actual_price"))
+    actual = sums.groupBy("course_name", "tee_date").agg(
+        (F.sum("p_sum") / F.sum("p_n")).alias("actual_price")
+    )
     out = with_early.join(actual, ["course_name", "tee_date"], "left")
     return out.select(
         "course_name",

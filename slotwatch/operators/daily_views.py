@@ -204,30 +204,31 @@ def filter_options(report: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Selector lists: courses (by name), snapshot days (newest first) and
     benchmark service dates (oldest first), each with a 1-based position.
 
-    Each list is deduplicated (partial aggregation) before it is numbered,
-    so the numbering window sees one row per distinct value only.
+    The benchmark is read once for both of its lists; every list is
+    deduplicated (partial aggregation) and numbered by one window
+    partitioned by list, so no window runs over unpartitioned data.
     """
-    courses = report.select(F.col("course_name").alias("value")).filter(F.col("value").isNotNull()).distinct()
-    as_of = benchmark.select(F.col("as_of_date").alias("d")).filter(F.col("d").isNotNull()).distinct()
-    dates = benchmark.select(F.col("tee_date").alias("d")).filter(F.col("d").isNotNull()).distinct()
-    parts = [
-        courses.select(
-            F.lit("course").alias("kind"),
-            "value",
-            F.row_number().over(Window.orderBy("value")).alias("position"),
-        ),
-        as_of.select(
-            F.lit("as_of_date").alias("kind"),
-            F.date_format("d", "yyyy-MM-dd").alias("value"),
-            F.row_number().over(Window.orderBy(F.col("d").desc())).alias("position"),
-        ),
-        dates.select(
-            F.lit("tee_date").alias("kind"),
-            F.date_format("d", "yyyy-MM-dd").alias("value"),
-            F.row_number().over(Window.orderBy(F.col("d"))).alias("position"),
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    courses = report.select(
+        F.lit("course").alias("kind"),
+        F.col("course_name").alias("value"),
+        F.lit(0).alias("_day"),
+    ).filter(F.col("value").isNotNull())
+    days = benchmark.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("as_of_date").alias("kind"), F.col("as_of_date").alias("d")),
+                F.struct(F.lit("tee_date").alias("kind"), F.col("tee_date").alias("d")),
+            )
+        ).alias("e")
+    ).filter(F.col("e.d").isNotNull())
+    day_rows = days.select(
+        F.col("e.kind").alias("kind"),
+        F.date_format("e.d", "yyyy-MM-dd").alias("value"),
+        # newest first for snapshot days, oldest first for service dates
+        F.when(F.col("e.kind") == "as_of_date", -F.unix_date("e.d"))
+        .otherwise(F.unix_date("e.d"))
+        .alias("_day"),
+    )
+    values = courses.unionByName(day_rows).distinct()
+    order = Window.partitionBy("kind").orderBy("_day", "value")
+    return values.select("kind", "value", F.row_number().over(order).alias("position"))

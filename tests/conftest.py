@@ -22,10 +22,11 @@ def spark():
         .config("spark.driver.memory", "8g")
     )
     session = builder.getOrCreate()
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and not session.conf.get(
-        "spark.checkpoint.dir", None
-    ):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="slotwatch-ckpt-", dir="/tmp"))
+    configured = session.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="slotwatch-ckpt-", dir="/tmp")
+        session.conf.set("spark.checkpoint.dir", configured)
+    session.sparkContext.setCheckpointDir(configured)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
