@@ -24,10 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwatch.functions import columns as C
-
-
-def _day_after(d: dt.date) -> dt.datetime:
-    return dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+from slotwatch.operators.lifecycle import ntz_midnight
 
 
 def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> DataFrame:
@@ -43,7 +40,7 @@ def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> D
         F.col("course_name").isNotNull() & F.col("tee_date").isNotNull() & F.col("price").isNotNull()
     )
     known_flag = F.col("scrape_timestamp").isNotNull() & (
-        F.col("scrape_timestamp") < F.lit(_day_after(cutoff)).cast("timestamp_ntz")
+        F.col("scrape_timestamp") < ntz_midnight(cutoff + dt.timedelta(days=1))
     )
     sums = (
         base.groupBy(

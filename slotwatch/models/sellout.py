@@ -31,6 +31,7 @@ from slotwatch.functions import columns as C
 from slotwatch.operators.lifecycle import DAY_KEY, SLOT_KEY, drop_null_keys
 
 CATEGORICAL = ["source_channel"]
+TRAIN_PARTITIONS = 64
 NUMERIC = [
     "weekday",
     "tee_hour",
@@ -53,13 +54,16 @@ def slot_examples(obs: DataFrame, service_start: dt.date | None) -> DataFrame:
     slots = base.groupBy(*SLOT_KEY).agg(
         F.min("scrape_timestamp").alias("first_seen_at"),
         F.max("scrape_timestamp").alias("last_seen_at"),
-        F.min_by(F.when(priced, F.col("price")), F.when(priced, F.col("scrape_timestamp"))).alias(
-            "first_price"
-        ),
+        # lowest price at the earliest priced scrape: deterministic even when
+        # one scrape repeats the slot with different prices
+        F.min_by(
+            F.when(priced, F.col("price")), F.when(priced, F.struct("scrape_timestamp", "price"))
+        ).alias("first_price"),
     )
     day = Window.partitionBy(*DAY_KEY)
     slots = slots.withColumn("_last_scrape", F.max("last_seen_at").over(day)).withColumn(
-        "_group_first_price", F.avg("first_price").over(day)
+        # rounded so summation order cannot change the feature
+        "_group_first_price", C.round_half_away(F.avg("first_price").over(day), 9)
     )
     hour = C.tee_hour("tee_time")
     weekday = C.iso_weekday("tee_date")
@@ -112,7 +116,14 @@ def sellout_scores(
     held-out quality.
     """
     d = F.col("tee_date")
-    train = examples.filter(d.between(F.lit(train_range[0]), F.lit(train_range[1])))
+    # A fixed hash partitioning and order make the fitted trees independent
+    # of shuffle fetch order, which would otherwise change the rows seen by
+    # the split-candidate sampling.
+    train = (
+        examples.filter(d.between(F.lit(train_range[0]), F.lit(train_range[1])))
+        .repartition(TRAIN_PARTITIONS, *SLOT_KEY)
+        .sortWithinPartitions(*SLOT_KEY)
+    )
     score = examples.filter(d >= F.lit(score_from))
     fitted = sellout_pipeline(seed).fit(train)
     scored = fitted.transform(score).withColumn(

@@ -1,8 +1,12 @@
 """Approximate monitoring aggregates for very large histories.
 
-HyperLogLog++ sketches (``approx_count_distinct``) and Greenwald-Khanna
-summaries (``percentile_approx``) merge map-side, so a hot course never
-brings its raw values into one task.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): a small
+group keeps its hashed values exactly (list and set modes), so its count is
+exact, and a large group switches to a compact HLL array whose relative
+standard error is about 0.8 % at lgK = 14. Quantiles use Greenwald-Khanna
+summaries (``percentile_approx``). Both merge map-side, so a hot course never
+brings its raw values into one task, and sketches could be stored per day
+and unioned later.
 """
 
 from __future__ import annotations
@@ -10,23 +14,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HLL++ relative standard deviation: at 1 % the 5 % error bound is several
-# standard deviations away, and small groups are counted almost exactly.
-DISTINCT_RSD = 0.01
+# log2 of the HLL array size: about 0.8 % relative standard error for large
+# groups, so a 5 % bound is six standard errors away.
+HLL_LG_K = 14
 # GK accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_slots(obs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_slots(obs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per (course, service date): exact sightings, estimated distinct
     (channel, tee time) pairs (null a value) and distinct scrapes."""
     base = obs.filter(F.col("course_name").isNotNull() & F.col("tee_date").isNotNull())
+    # JSON of the pair omits null fields, so every (channel, tee time)
+    # combination, nulls included, has its own text
+    slot_key = F.to_json(F.struct("source_channel", "tee_time"))
+    # timestamp without zone as text: zone-free and unique per microsecond
+    scrape_key = F.col("scrape_timestamp").cast("string")
     return base.groupBy("course_name", "tee_date").agg(
         F.count(F.lit(1)).alias("sightings"),
-        F.approx_count_distinct(F.struct("source_channel", "tee_time"), rsd)
+        F.hll_sketch_estimate(F.hll_sketch_agg(slot_key, lg_k)).cast("double").alias("approx_slots"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(scrape_key, lg_k)), F.lit(0))
         .cast("double")
-        .alias("approx_slots"),
-        F.approx_count_distinct("scrape_timestamp", rsd).cast("double").alias("approx_scrapes"),
+        .alias("approx_scrapes"),
     )
 
 

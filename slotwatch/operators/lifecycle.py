@@ -51,10 +51,14 @@ def with_as_of_date(obs: DataFrame) -> DataFrame:
 def scrape_day_between(start: dt.date, end: dt.date) -> Column:
     """Scrapes taken on a day in [start, end], as a timestamp range so it
     reaches the Parquet scan."""
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     ts = F.col("scrape_timestamp")
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    return (ts >= ntz_midnight(start)) & (ts < ntz_midnight(end + dt.timedelta(days=1)))
+
+
+def ntz_midnight(day: dt.date) -> Column:
+    """Midnight of ``day`` as a timestamp without zone, built from text so it
+    does not depend on any session or process time zone."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def _price_aggs() -> list[Column]:
