@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions import columns as C
-from slotwatch.operators.lifecycle import DAY_KEY, SLOT_KEY, current_price, drop_null_keys
+from slotwatch.operators.lifecycle import DAY_KEY, SLOT_KEY, drop_null_keys, slots_with_current_price
 
 PIVOT_KEY = ["course_name", "tee_date", "tee_time"]
 
@@ -27,12 +27,7 @@ PIVOT_KEY = ["course_name", "tee_date", "tee_time"]
 def channel_slot_status(obs: DataFrame) -> DataFrame:
     """Per-channel slot rows with lifecycle status and current price,
     clustered by (course, service date) for the pivot that follows."""
-    base = drop_null_keys(obs, DAY_KEY)
-    slots = base.groupBy(*SLOT_KEY).agg(
-        F.min("scrape_timestamp").alias("first_seen_at"),
-        F.max("scrape_timestamp").alias("last_seen_at"),
-        current_price().alias("current_price"),
-    )
+    slots = slots_with_current_price(drop_null_keys(obs, DAY_KEY))
     slots = slots.repartition("course_name", "tee_date")
     day = Window.partitionBy(*DAY_KEY)
     return slots.select(
@@ -53,14 +48,16 @@ def channel_availability(obs: DataFrame, channels: tuple[str, ...], preferred: s
     the row's position by tee time within its course and date."""
     status = channel_slot_status(obs)
     aggs = []
+    # statuses travel through the pivot as small integer codes, so the
+    # aggregate buffers stay fixed-width (hash aggregation)
+    code = F.col("_status_code")
+    status = status.withColumn("_status_code", _status_code(F.col("lifecycle_status")))
     for ch in channels:
         on = F.col("source_channel") == F.lit(ch)
         aggs.append(F.max(F.when(on, F.col("current_price"))).alias(f"{ch}_current_price"))
-        aggs.append(F.max(F.when(on, F.col("lifecycle_status"))).alias(f"_{ch}_status"))
+        aggs.append(F.max(F.when(on, code)).alias(f"_{ch}_code"))
     wide = status.groupBy(*PIVOT_KEY).agg(*aggs)
-    statuses = {
-        ch: F.coalesce(F.col(f"_{ch}_status"), F.lit(C.NEVER_LISTED)) for ch in channels
-    }
+    statuses = {ch: _status_name(F.col(f"_{ch}_code")) for ch in channels}
     others = [statuses[ch] for ch in channels if ch != preferred]
     brand = statuses.get(preferred, F.lit(C.NEVER_LISTED))
     position = Window.partitionBy("course_name", "tee_date").orderBy(F.col("tee_time").asc_nulls_first())
@@ -73,6 +70,24 @@ def channel_availability(obs: DataFrame, channels: tuple[str, ...], preferred: s
     )
 
 
+LIFECYCLE_CODES = [C.STILL_AVAILABLE, C.SOLD_OUT, C.ADDED_LATER, C.ADDED_AND_SOLD]
+
+
+def _status_code(status):
+    out = None
+    for i, name in enumerate(LIFECYCLE_CODES, start=1):
+        out = F.when(status == F.lit(name), F.lit(i)) if out is None else out.when(status == F.lit(name), F.lit(i))
+    return out
+
+
+def _status_name(code):
+    """Status text of a code; a channel without a status never listed it."""
+    out = None
+    for i, name in enumerate(LIFECYCLE_CODES, start=1):
+        out = F.when(code == F.lit(i), F.lit(name)) if out is None else out.when(code == F.lit(i), F.lit(name))
+    return out.otherwise(F.lit(C.NEVER_LISTED))
+
+
 def availability_summary(avail: DataFrame, preferred: str) -> DataFrame:
     """Per (course, service date): tee times and how many fall in each
     overall availability status; how many the preferred channel lists."""

@@ -69,13 +69,33 @@ def _price_aggs() -> list[Column]:
     ]
 
 
-def current_price() -> Column:
-    """Price of the slot's latest priced sighting; ties within that scrape
-    take the highest price."""
-    priced = F.col("price").isNotNull()
-    return F.max_by(
-        F.when(priced, F.col("price")),
-        F.when(priced, F.struct(F.col("scrape_timestamp"), F.col("price"))),
+def slots_with_current_price(obs: DataFrame) -> DataFrame:
+    """One row per slot: first and last sighting and the current price, the
+    price of its latest priced sighting with ties in that scrape going to the
+    highest price.
+
+    The sightings are hash-partitioned by slot once; the (slot, scrape)
+    aggregate and the slot aggregate then run in the same tasks with no
+    further exchange. A slot holds at most one row per scrape (plus rare
+    repeats), so no partition grows with a course's share of the data, and
+    both aggregates are hash aggregates over fixed-width buffers (a max_by
+    over a (scrape, price) struct would force a sort-based aggregate).
+    """
+    per_scrape = (
+        obs.repartition(*SLOT_KEY)
+        .groupBy(*SLOT_KEY, "scrape_timestamp")
+        .agg(F.max("price").alias("_scrape_price"))
+    )
+    priced = F.col("_scrape_price").isNotNull()
+    return per_scrape.groupBy(*SLOT_KEY).agg(
+        F.min("scrape_timestamp").alias("first_seen_at"),
+        F.max("scrape_timestamp").alias("last_seen_at"),
+        F.coalesce(
+            # latest timed priced scrape
+            F.max_by(F.col("_scrape_price"), F.when(priced, F.col("scrape_timestamp"))),
+            # only untimed priced rows: their highest price
+            F.max(F.when(F.col("scrape_timestamp").isNull(), F.col("_scrape_price"))),
+        ).alias("current_price"),
     )
 
 
@@ -163,12 +183,7 @@ def occupancy_labeled(obs: DataFrame) -> DataFrame:
 def slot_lifecycle_status(obs: DataFrame) -> DataFrame:
     """Four-state lifecycle per slot on each channel against the day's first
     and last scrape, with the slot's current price."""
-    base = drop_null_keys(obs, DAY_KEY)
-    slots = base.groupBy(*SLOT_KEY).agg(
-        F.min("scrape_timestamp").alias("first_seen_at"),
-        F.max("scrape_timestamp").alias("last_seen_at"),
-        current_price().alias("current_price"),
-    )
+    slots = slots_with_current_price(drop_null_keys(obs, DAY_KEY))
     day = Window.partitionBy(*DAY_KEY)
     slots = slots.withColumn("first_scrape", F.min("first_seen_at").over(day)).withColumn(
         "last_scrape", F.max("last_seen_at").over(day)
