@@ -132,6 +132,28 @@ def channel_price_spread(avail: DataFrame, channels: tuple[str, ...], preferred:
     )
 
 
+def rate_parity_daily(spread: DataFrame) -> DataFrame:
+    """Per (course, service date): tee times priced on the preferred channel
+    and elsewhere, how many the preferred channel sells at or below the
+    lowest other price, that share in percent (2 dp) and the mean spread."""
+    return spread.groupBy("course_name", "tee_date").agg(
+        F.count(F.lit(1)).alias("tee_times_compared"),
+        C.count_where(F.col("brand_is_lowest")).alias("brand_at_or_below"),
+        F.avg("spread").alias("avg_spread"),
+        F.avg("spread_percent").alias("avg_spread_percent"),
+    ).withColumn(
+        "brand_at_or_below_percent", C.percent("brand_at_or_below", "tee_times_compared", 2)
+    ).select(
+        "course_name",
+        "tee_date",
+        "tee_times_compared",
+        "brand_at_or_below",
+        "brand_at_or_below_percent",
+        "avg_spread",
+        "avg_spread_percent",
+    )
+
+
 def slot_table(avail: DataFrame, channels: tuple[str, ...], mode: str) -> DataFrame:
     """Display table of tee times: ``mode='available'`` keeps slots not sold
     out everywhere (never-listed slots included), ``'occupied'`` only those

@@ -232,3 +232,31 @@ def filter_options(report: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = courses.unionByName(day_rows).distinct()
     order = Window.partitionBy("kind").orderBy("_day", "value")
     return values.select("kind", "value", F.row_number().over(order).alias("position"))
+
+
+def time_to_sellout(labeled: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long sold slots stayed listed, per course, channel and weekday of
+    the service date: count, mean and approximate median / 90th percentile
+    of whole minutes from first to last sighting (GK summaries, merged
+    map-side)."""
+    sold = labeled.filter(
+        (F.col("occupancy_status") == F.lit(C.OCCUPIED)) & F.col("minutes_available").isNotNull()
+    )
+    q = F.percentile_approx("minutes_available", [0.5, 0.9], accuracy)
+    return (
+        sold.groupBy("course_name", "source_channel", C.iso_weekday("tee_date").alias("weekday"))
+        .agg(
+            F.count(F.lit(1)).alias("sold_slots"),
+            F.avg("minutes_available").alias("avg_minutes"),
+            q.alias("_q"),
+        )
+        .select(
+            "course_name",
+            "source_channel",
+            "weekday",
+            "sold_slots",
+            "avg_minutes",
+            F.col("_q")[0].alias("p50_minutes"),
+            F.col("_q")[1].alias("p90_minutes"),
+        )
+    )

@@ -133,6 +133,11 @@ def slot_table_occupied(spark: SparkSession, base_dir: str, settings: MarketSett
     return AV.slot_table(avail, channels.names, "occupied")
 
 
+def rate_parity_daily(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    avail, channels = _availability(spark, base_dir, settings)
+    return AV.rate_parity_daily(AV.channel_price_spread(avail, channels.names, channels.preferred))
+
+
 # --- price history ----------------------------------------------------------
 
 
@@ -216,6 +221,11 @@ def occupancy_by_tee_hour(spark: SparkSession, base_dir: str, settings: MarketSe
     return DV.occupancy_by_tee_hour(R.labeled_slots(obs, aliases, settings))
 
 
+def time_to_sellout(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return DV.time_to_sellout(R.labeled_slots(obs, aliases, settings))
+
+
 def calendar_month(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Month grid of the monitored course. Every value of a service date
     depends only on that date's rows, so the scan is limited to the month."""

@@ -1,0 +1,77 @@
+-- Daily share of tee times where the brand price is at or below the other channels.
+WITH canon AS (
+  SELECT COALESCE(a.canonical_name, s.course_name) AS course_name,
+         s.source_channel, s.scrape_timestamp, s.tee_date, s.tee_time, s.price
+  FROM tee_sightings s LEFT JOIN course_aliases a ON s.course_name = a.raw_name
+),
+keyed AS (
+  SELECT * FROM canon
+  WHERE course_name IS NOT NULL AND source_channel IS NOT NULL AND tee_date IS NOT NULL
+),
+slots AS (
+  SELECT course_name, source_channel, tee_date, tee_time,
+         MIN(scrape_timestamp) AS first_seen_at, MAX(scrape_timestamp) AS last_seen_at,
+         COALESCE(arg_max(price, {'t': scrape_timestamp, 'p': price})
+                    FILTER (WHERE price IS NOT NULL AND scrape_timestamp IS NOT NULL),
+                  MAX(price) FILTER (WHERE scrape_timestamp IS NULL)) AS current_price
+  FROM keyed GROUP BY course_name, source_channel, tee_date, tee_time
+),
+bounds AS (
+  SELECT course_name, source_channel, tee_date,
+         MIN(scrape_timestamp) AS first_scrape, MAX(scrape_timestamp) AS last_scrape
+  FROM keyed GROUP BY course_name, source_channel, tee_date
+),
+status AS (
+  SELECT s.course_name, s.source_channel, s.tee_date, s.tee_time, s.current_price,
+         CASE WHEN s.first_seen_at = b.first_scrape AND s.last_seen_at = b.last_scrape THEN 'STILL_AVAILABLE'
+              WHEN s.first_seen_at = b.first_scrape AND s.last_seen_at < b.last_scrape THEN 'SOLD_OUT'
+              WHEN s.first_seen_at > b.first_scrape AND s.last_seen_at = b.last_scrape THEN 'ADDED_LATER'
+              WHEN s.first_seen_at > b.first_scrape AND s.last_seen_at < b.last_scrape THEN 'ADDED_AND_SOLD'
+         END AS st
+  FROM slots s JOIN bounds b USING (course_name, source_channel, tee_date)
+),
+wide AS (
+  SELECT course_name, tee_date, tee_time,
+         MAX(CASE WHEN source_channel = 'brand' THEN current_price END) AS brand_current_price,
+         MAX(CASE WHEN source_channel = 'golfnow' THEN current_price END) AS golfnow_current_price,
+         MAX(CASE WHEN source_channel = 'teeoff' THEN current_price END) AS teeoff_current_price,
+         MAX(CASE WHEN source_channel = 'supremegolf' THEN current_price END) AS supremegolf_current_price,
+         COALESCE(MAX(CASE WHEN source_channel = 'brand' THEN st END), 'NEVER_LISTED') AS brand_availability_status,
+         COALESCE(MAX(CASE WHEN source_channel = 'golfnow' THEN st END), 'NEVER_LISTED') AS golfnow_availability_status,
+         COALESCE(MAX(CASE WHEN source_channel = 'teeoff' THEN st END), 'NEVER_LISTED') AS teeoff_availability_status,
+         COALESCE(MAX(CASE WHEN source_channel = 'supremegolf' THEN st END), 'NEVER_LISTED') AS supremegolf_availability_status
+  FROM status GROUP BY course_name, tee_date, tee_time
+),
+avail AS (
+  SELECT ROW_NUMBER() OVER (PARTITION BY course_name, tee_date ORDER BY tee_time ASC NULLS FIRST)::INTEGER AS "Row",
+         course_name, tee_date, tee_time,
+         brand_current_price, golfnow_current_price, teeoff_current_price, supremegolf_current_price,
+         brand_availability_status, golfnow_availability_status, teeoff_availability_status, supremegolf_availability_status,
+         CASE WHEN brand_availability_status = 'NEVER_LISTED' AND golfnow_availability_status = 'NEVER_LISTED'
+                   AND teeoff_availability_status = 'NEVER_LISTED' AND supremegolf_availability_status = 'NEVER_LISTED'
+                THEN 'NOT_AVAILABLE_ANYWHERE'
+              WHEN brand_availability_status NOT IN ('STILL_AVAILABLE', 'ADDED_LATER')
+                   AND golfnow_availability_status NOT IN ('STILL_AVAILABLE', 'ADDED_LATER')
+                   AND teeoff_availability_status NOT IN ('STILL_AVAILABLE', 'ADDED_LATER')
+                   AND supremegolf_availability_status NOT IN ('STILL_AVAILABLE', 'ADDED_LATER')
+                THEN 'SOLD_OUT_EVERYWHERE'
+              WHEN brand_availability_status IN ('STILL_AVAILABLE', 'ADDED_LATER')
+                   AND (golfnow_availability_status IN ('STILL_AVAILABLE', 'ADDED_LATER')
+                        OR teeoff_availability_status IN ('STILL_AVAILABLE', 'ADDED_LATER')
+                        OR supremegolf_availability_status IN ('STILL_AVAILABLE', 'ADDED_LATER'))
+                THEN 'BRAND_AND_OTA'
+              WHEN brand_availability_status IN ('STILL_AVAILABLE', 'ADDED_LATER') THEN 'BRAND_ONLY'
+              ELSE 'OTA_ONLY' END AS overall_availability_status
+  FROM wide
+),
+low AS (
+  SELECT course_name, tee_date, brand_current_price AS b,
+         LEAST(golfnow_current_price, teeoff_current_price, supremegolf_current_price) AS lo
+  FROM avail WHERE brand_current_price IS NOT NULL
+)
+SELECT course_name, tee_date, COUNT(*)::BIGINT AS tee_times_compared,
+       COUNT(*) FILTER (WHERE b <= lo)::BIGINT AS brand_at_or_below,
+       ROUND((COUNT(*) FILTER (WHERE b <= lo) * 100.0 / COUNT(*))::DECIMAL(38,9), 2)::DOUBLE AS brand_at_or_below_percent,
+       AVG(b - lo) AS avg_spread,
+       AVG((b - lo) * 100.0 / NULLIF(lo, 0)) AS avg_spread_percent
+FROM low WHERE lo IS NOT NULL GROUP BY course_name, tee_date

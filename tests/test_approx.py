@@ -77,3 +77,24 @@ def test_approx_quantiles_rank_error(spark, request, dataset):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, "estimate must be one of the group's prices"
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_time_to_sellout_quantiles(spark, sf001):
+    labeled = jobs.occupancy_labeled(spark, sf001).filter(
+        (F.col("occupancy_status") == "OCCUPIED") & F.col("minutes_available").isNotNull()
+    )
+    from slotwatch.functions.columns import iso_weekday
+
+    exact = labeled.groupBy("course_name", "source_channel", iso_weekday("tee_date").alias("weekday")).agg(
+        F.sort_array(F.collect_list("minutes_available")).alias("sorted")
+    )
+    rows = jobs.time_to_sellout(spark, sf001).join(exact, ["course_name", "source_channel", "weekday"], "full").collect()
+    assert rows
+    for r in rows:
+        values = r.sorted
+        n = len(values)
+        assert r.sold_slots == n
+        assert abs(r.avg_minutes - sum(values) / n) < 1e-6
+        for q, v in ((0.5, r.p50_minutes), (0.9, r.p90_minutes)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
