@@ -99,30 +99,65 @@ def slots_with_current_price(obs: DataFrame) -> DataFrame:
     )
 
 
+def _slot_rollup(obs: DataFrame) -> DataFrame:
+    """Per slot: first/last sighting, distinct scrapes, sightings and price
+    summary.
+
+    Sightings are hash-partitioned by slot once; the (slot, scrape) and slot
+    aggregates then run in the same tasks, so the exact distinct scrape count
+    costs no second exchange. A slot has at most one row per scrape plus rare
+    repeats, so no partition grows with a course's share of the data.
+    """
+    per_scrape = (
+        obs.repartition(*SLOT_KEY)
+        .groupBy(*SLOT_KEY, "scrape_timestamp")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("price").alias("_p_sum"),
+            F.count("price").alias("_p_n"),
+            F.min("price").alias("_p_min"),
+            F.max("price").alias("_p_max"),
+        )
+    )
+    return per_scrape.groupBy(*SLOT_KEY).agg(
+        F.min("scrape_timestamp").alias("first_seen_at"),
+        F.max("scrape_timestamp").alias("last_seen_at"),
+        F.count("scrape_timestamp").alias("scrape_count"),
+        F.sum("_rows").alias("sighting_count"),
+        C.safe_div(F.sum("_p_sum"), F.sum("_p_n")).alias("avg_slot_price"),
+        F.min("_p_min").alias("min_slot_price"),
+        F.max("_p_max").alias("max_slot_price"),
+    )
+
+
 def slot_lifecycle(obs: DataFrame) -> DataFrame:
     """One row per slot, null key values forming their own groups: first and
     last sighting, number of distinct scrapes, price summary and whole
     minutes on the market."""
-    slots = obs.groupBy(*SLOT_KEY).agg(
-        F.min("scrape_timestamp").alias("first_seen_at"),
-        F.max("scrape_timestamp").alias("last_seen_at"),
-        F.count_distinct("scrape_timestamp").alias("scrape_count"),
-        *_price_aggs(),
-    )
-    return slots.withColumn(
-        "minutes_available", C.minutes_between("first_seen_at", "last_seen_at")
+    return _slot_rollup(obs).select(
+        *SLOT_KEY,
+        "first_seen_at",
+        "last_seen_at",
+        "scrape_count",
+        "avg_slot_price",
+        "min_slot_price",
+        "max_slot_price",
+        C.minutes_between("first_seen_at", "last_seen_at").alias("minutes_available"),
     )
 
 
 def slot_lifecycle_counts(obs: DataFrame) -> DataFrame:
     """Slot lifecycle with the number of sightings (repeats included)
     instead of minutes on the market, as kept by the streaming job."""
-    return obs.groupBy(*SLOT_KEY).agg(
-        F.min("scrape_timestamp").alias("first_seen_at"),
-        F.max("scrape_timestamp").alias("last_seen_at"),
-        F.count_distinct("scrape_timestamp").alias("scrape_count"),
-        F.count(F.lit(1)).alias("sighting_count"),
-        *_price_aggs(),
+    return _slot_rollup(obs).select(
+        *SLOT_KEY,
+        "first_seen_at",
+        "last_seen_at",
+        "scrape_count",
+        "sighting_count",
+        "avg_slot_price",
+        "min_slot_price",
+        "max_slot_price",
     )
 
 
