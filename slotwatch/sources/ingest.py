@@ -59,7 +59,9 @@ def ingest_observations(
     types fails the job. Re-running replaces the stored data.
     """
     obs = read_observations(spark, source, verify=True)
-    obs.write.mode("overwrite").partitionBy("tee_date").parquet(target)
+    # cluster rows by date so each date partition gets a few large files;
+    # the rebalance lets adaptive execution split a large date across tasks
+    obs.hint("rebalance", "tee_date").write.mode("overwrite").partitionBy("tee_date").parquet(target)
     stored = read_observations(spark, target)
     ingest_checks(stored, channels).coalesce(1).write.mode("overwrite").parquet(report)
     return stored.select(*OBSERVATION_COLUMNS)
