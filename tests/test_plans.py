@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from slotwatch.plans import jobs
 from slotwatch.sources.dimensions import read_alias_map
