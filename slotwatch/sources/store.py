@@ -1,11 +1,13 @@
 """Batch-keyed observation store used by the incremental jobs.
 
-Each arriving batch of sightings is written to its own folder,
-``<root>/batch=<id>/<part>=<value>/``, partitioned by the column the
-downstream report is recomputed by (service date or scrape day). Writing a
-batch again replaces only its own folder, so replaying a batch after a crash
-never double-counts it. Reading the store with a filter on the partition
-column prunes to the partitions a batch touched.
+Each arriving batch of sightings is written under
+``<root>/<part>=<value>/batch=<id>/``, partitioned first by the column the
+downstream report is recomputed by (service date or scrape day), then by
+batch. The write uses dynamic partition overwrite, so writing a batch again
+replaces only its own leaves and replaying a batch after a crash never
+double-counts it. A batch then reads back only the folders of the partition
+values it touched, by explicit path, so neither listing nor scanning grows
+with the number of batches stored for other dates.
 """
 
 from __future__ import annotations
@@ -57,18 +59,31 @@ class ObservationStore:
         rows = batch.select(*OBSERVATION_COLUMNS)
         if self.spec.name not in OBSERVATION_COLUMNS:
             rows = rows.withColumn(self.spec.name, self.spec.expr)
+        rows = rows.withColumn("batch", F.lit(batch_id))
         # Cluster by the partition column so each partition gets few files;
         # the rebalance lets adaptive execution split a hot date over tasks.
         (
             rows.hint("rebalance", self.spec.name)
             .write.mode("overwrite")
-            .partitionBy(self.spec.name)
-            .parquet(f"{self.root}/batch={batch_id}")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.spec.name, "batch")
+            .parquet(self.root)
         )
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).option("basePath", self.root).parquet(self.root)
 
+    def _folder(self, value) -> str:
+        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        return f"{self.root}/{self.spec.name}={text}"
+
+    def read_values(self, values: list) -> DataFrame:
+        """Stored rows of the given partition values only."""
+        paths = [self._folder(v) for v in values]
+        if not paths:
+            return self.spark.createDataFrame([], self._schema())
+        return self.spark.read.schema(self._schema()).option("basePath", self.root).parquet(*paths)
+
     def touched(self, batch: DataFrame) -> DataFrame:
         """Distinct partition values of a batch."""
         return batch.select(self.spec.expr.alias(self.spec.name)).distinct()
@@ -77,20 +92,15 @@ class ObservationStore:
         """All stored rows of the partitions the batch touched, and those
         partition values.
 
-        A bounded list of values becomes a literal filter, which prunes the
-        store's partitions at planning time; a longer one is a null-safe semi
-        join on the partition column.
+        A bounded list of values is read by explicit folder paths; a longer
+        one falls back to a null-safe semi join against the whole store.
         """
         touched = self.touched(batch)
         name = self.spec.name
         values = [r[0] for r in touched.limit(MAX_LITERAL_PARTITIONS + 1).collect()]
-        stored = self.read()
         if len(values) <= MAX_LITERAL_PARTITIONS:
-            present = [v for v in values if v is not None]
-            cond = F.col(name).isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                cond = cond | F.col(name).isNull()
-            return stored.filter(cond), touched
+            return self.read_values(values), touched
+        stored = self.read()
         matched = stored.join(
             touched.withColumnRenamed(name, "_touched"),
             stored[name].eqNullSafe(F.col("_touched")),
