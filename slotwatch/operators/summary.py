@@ -94,8 +94,8 @@ def market_summary(daily: DataFrame, keys: tuple[str, ...] = ("tee_date",)) -> D
 
 
 def market_report(daily: DataFrame, high_at: float = 90.0, medium_at: float = 60.0) -> DataFrame:
-    """Daily rows joined with their date's market, plus gap, position flag,
-    demand band and revenue score."""
+    """Daily rows with their date's market range (a window over the date's
+    daily rows), price gap, position flag, demand band and revenue score."""
     market = Window.partitionBy("tee_date")
     joined = daily.select(
         *DAILY_SUMMARY_COLUMNS,

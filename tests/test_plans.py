@@ -61,3 +61,9 @@ def test_no_unpartitioned_window(spark, sf001):
 def test_scan_prunes_columns(spark, sf001):
     plan = physical(jobs.price_history(spark, sf001))
     assert "ReadSchema: struct<course_name:string,tee_date:date,price:double>" in plan
+
+
+@pytest.mark.parametrize("name", ["channel_availability", "slot_lifecycle_status", "slot_lifecycle", "daily_market_report"])
+def test_slot_jobs_use_hash_aggregation(spark, sf001, name):
+    plan = physical(getattr(jobs, name)(spark, sf001))
+    assert "SortAggregate" not in plan
