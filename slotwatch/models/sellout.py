@@ -54,10 +54,11 @@ def slot_examples(obs: DataFrame, service_start: dt.date | None) -> DataFrame:
     slots = base.groupBy(*SLOT_KEY).agg(
         F.min("scrape_timestamp").alias("first_seen_at"),
         F.max("scrape_timestamp").alias("last_seen_at"),
-        # lowest price at the earliest priced scrape: deterministic even when
-        # one scrape repeats the slot with different prices
+        # lowest price at the earliest timed priced scrape: deterministic even
+        # when one scrape repeats the slot with different prices
         F.min_by(
-            F.when(priced, F.col("price")), F.when(priced, F.struct("scrape_timestamp", "price"))
+            F.when(priced, F.col("price")),
+            F.when(priced & F.col("scrape_timestamp").isNotNull(), F.struct("scrape_timestamp", "price")),
         ).alias("first_price"),
     )
     day = Window.partitionBy(*DAY_KEY)
@@ -81,6 +82,8 @@ def slot_examples(obs: DataFrame, service_start: dt.date | None) -> DataFrame:
             "price_ratio"
         ),
         F.col("first_price").isNull().cast("double").alias("price_missing"),
+        F.col("first_price").alias("first_price"),
+        C.safe_div(F.col("first_price"), F.col("_group_first_price")).alias("relative_first_price"),
         (weekday >= 6).cast("double").alias("weekend"),
         F.coalesce((hour >= 15).cast("double"), F.lit(0.0)).alias("twilight"),
         F.coalesce((hour < 9).cast("double"), F.lit(0.0)).alias("morning"),
@@ -144,3 +147,24 @@ def held_out_auc(scored: DataFrame) -> float:
         rawPredictionCol="sellout_probability", labelCol="label", metricName="areaUnderROC"
     )
     return evaluator.evaluate(scored)
+
+
+# Bands of a slot's first price relative to its day's mean first price.
+PRICE_BANDS = [("below_90", 0.90), ("90_97", 0.97), ("97_103", 1.03), ("103_110", 1.10)]
+
+
+def sellout_by_price_band(examples: DataFrame) -> DataFrame:
+    """Occupancy of slots by how their first listed price compares with the
+    mean first price of their (course, channel, service date): the demand
+    response to relative price, per course."""
+    r = F.col("relative_first_price")
+    band = F.when(r.isNull(), F.lit("unknown"))
+    for name, upper in PRICE_BANDS:
+        # the middle band includes its upper edge
+        band = band.when(r <= upper if name == "97_103" else r < upper, F.lit(name))
+    band = band.otherwise(F.lit("above_110"))
+    return (
+        examples.groupBy("course_name", band.alias("price_band"))
+        .agg(F.count(F.lit(1)).alias("slots"), F.sum("label").cast("long").alias("occupied"))
+        .withColumn("occupancy_percent", C.percent("occupied", "slots", 2))
+    )

@@ -363,3 +363,11 @@ def market_price_forecast(spark: SparkSession, base_dir: str, settings: MarketSe
 
     obs, aliases = _inputs(spark, base_dir, settings)
     return price_forecast(canonicalize(obs, aliases), settings.model_train_range[1])
+
+
+def sellout_by_price_band(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Occupancy by relative first price band, per course."""
+    from slotwatch.models.sellout import sellout_by_price_band as by_band, slot_examples
+
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return by_band(slot_examples(canonicalize(obs, aliases), settings.service_start))
