@@ -154,6 +154,35 @@ def rate_parity_daily(spread: DataFrame) -> DataFrame:
     )
 
 
+def channel_first_listing(obs: DataFrame, channels: tuple[str, ...]) -> DataFrame:
+    """Per (course, service date, tee time) listed on a monitored channel:
+    the channel that showed it first (ties in display order), when, on how
+    many channels it was listed, and whole minutes until the next channel
+    listed it (null when only one did). The ranking window sees at most one
+    row per channel."""
+    base = drop_null_keys(obs, DAY_KEY).filter(
+        F.col("source_channel").isin(list(channels)) & F.col("scrape_timestamp").isNotNull()
+    )
+    firsts = base.groupBy(*SLOT_KEY).agg(F.min("scrape_timestamp").alias("first_seen_at"))
+    display = F.array_position(F.array(*[F.lit(c) for c in channels]), F.col("source_channel"))
+    tee = Window.partitionBy(*PIVOT_KEY)
+    ordered = tee.orderBy("first_seen_at", display)
+    ranked = firsts.select(
+        *SLOT_KEY,
+        "first_seen_at",
+        F.row_number().over(ordered).alias("_rank"),
+        F.lead("first_seen_at").over(ordered).alias("_next"),
+        F.count(F.lit(1)).over(tee).alias("channels_listed"),
+    )
+    return ranked.filter(F.col("_rank") == 1).select(
+        *PIVOT_KEY,
+        F.col("source_channel").alias("first_channel"),
+        F.col("first_seen_at").alias("first_listed_at"),
+        "channels_listed",
+        C.minutes_between("first_seen_at", "_next").alias("lead_minutes"),
+    )
+
+
 def slot_table(avail: DataFrame, channels: tuple[str, ...], mode: str) -> DataFrame:
     """Display table of tee times: ``mode='available'`` keeps slots not sold
     out everywhere (never-listed slots included), ``'occupied'`` only those

@@ -138,6 +138,12 @@ def rate_parity_daily(spark: SparkSession, base_dir: str, settings: MarketSettin
     return AV.rate_parity_daily(AV.channel_price_spread(avail, channels.names, channels.preferred))
 
 
+def channel_first_listing(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    channels = read_channels(spark, base_dir, settings.max_inline_rows)
+    return AV.channel_first_listing(canonicalize(obs, aliases), channels.names)
+
+
 # --- price history ----------------------------------------------------------
 
 
