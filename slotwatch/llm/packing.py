@@ -32,7 +32,7 @@ from slotwatch.llm.storage import read_table, stored
 from slotwatch.llm.tokens import encoder
 
 END = 0
-ROUNDS = 400
+ROUNDS = 150
 
 Configuration = tuple[int, ...]
 
