@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.storage import read_table
+from slotwatch.llm.storage import in_small_batches, read_table
 
 UNDETERMINED = "und"
 CODE_BITS = 16
@@ -72,7 +72,7 @@ def learn_languages(
     The documents are chosen by a hash of their key. The model holds
     ``2**CODE_BITS`` numbers for each language, whatever the corpus size.
     """
-    rows = labelled.select(
+    rows = in_small_batches(labelled).select(
         F.col(key_col).alias("k"), F.col(text_col).alias("t"), F.col(lang_col).alias("l")
     ).where("l is not null and t is not null")
     share = rows.groupBy("l").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
@@ -182,7 +182,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         return pd.DataFrame(out, columns=["lang_pred", "score", "languages"])
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "languages")]
-    return docs.select(*kept, judge(F.col(text_col)).alias("_judged")).select(*kept, "_judged.*")
+    return in_small_batches(docs).select(*kept, judge(F.col(text_col)).alias("_judged")).select(*kept, "_judged.*")
 
 
 def predict_document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.storage import read_table
+from slotwatch.llm.storage import in_small_batches, read_table
 
 #: Stripped from both ends of a word.
 MARKS = string.punctuation + "«»„“”‘’‚…–—¿¡"
@@ -225,7 +225,7 @@ def find_leaks(
     min_overlap: float = 0.5,
 ) -> DataFrame:
     """Add ``leaks``: the benchmark items each document contains, with score and overlaps."""
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("i"), F.col("text").alias("t"))
     slices = -(-items.count() // ITEMS_AT_ONCE)
     columns = [c for c in docs.columns if c.lower() != "leaks"]

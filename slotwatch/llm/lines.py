@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.storage import read_table, stored
-from slotwatch.llm.tables import cut, merged
+from slotwatch.llm.storage import in_small_batches, read_table, stored
+from slotwatch.llm.tables import cut, has_bits, merged, set_bits
 
 SPACES = " \t\n\x0b\x0c\r"
 NO_ID = -(2**63)
@@ -52,14 +52,7 @@ def places(keys: list[bytes], filter_bits: int) -> np.ndarray:
 
 def held(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether both positions of each key are set."""
-    found = bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
-    return found.all(axis=1)
-
-
-def put(bits: np.ndarray, at: np.ndarray) -> None:
-    flat = at.ravel()
-    mask = np.left_shift(1, flat & np.uint64(7), dtype=np.uint64).astype(np.uint8)
-    np.bitwise_or.at(bits, flat >> np.uint64(3), mask)
+    return has_bits(bits, at).all(axis=1)
 
 
 def repeated_line_filter(
@@ -74,11 +67,11 @@ def repeated_line_filter(
             if keys:
                 at = places(keys, filter_bits)
                 _, first, n = np.unique(at[:, 0], return_index=True, return_counts=True)
-                put(twice, at[first[n > 1]])
+                set_bits(twice, at[first[n > 1]].ravel())
                 same = np.isin(at[:, 0], at[first[n > 1], 0])
-                put(twice, at[same | held(once, at)])
-                put(once, at)
-        yield cut([twice, once])
+                set_bits(twice, at[same | held(once, at)].ravel())
+                set_bits(once, at.ravel())
+        yield from cut([twice, once])
 
     def merge(total: np.ndarray, more: np.ndarray) -> None:
         total[0] |= more[0] | (total[1] & more[1])
@@ -94,7 +87,7 @@ def drop_repeated_lines(
     text_col: str = "text",
     min_chars: int = 20,
     min_docs: int = 3,
-    filter_bits: int = 27,
+    filter_bits: int = 26,
 ) -> DataFrame:
     """Drop lines found in ``min_docs`` documents from all but the one with the largest id.
 
@@ -102,7 +95,7 @@ def drop_repeated_lines(
     The text column holds what stays; n_lines counts the lines there were and
     n_dropped those removed.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     bits = repeated_line_filter(docs, text_col, min_chars, filter_bits)
     shared = spark.sparkContext.broadcast(bits)
 

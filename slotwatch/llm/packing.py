@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwatch.llm.storage import read_table, stored
+from slotwatch.llm.storage import in_small_batches, read_table, stored
 from slotwatch.llm.tokens import encoder
 
 END = 0
@@ -171,7 +171,7 @@ def cut_documents(
     kinds = "i long, piece int, start long, length long, ids_crc32 long, task int, number long"
     kinds += ", ids array<int>" if keep_ids else ""
     names = [x.split()[0] for x in kinds.split(", ")]
-    rows = docs.select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
+    rows = in_small_batches(docs).select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
     return stored(rows.mapInPandas(pieces, kinds), "pieces")
 
 

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwatch.llm.language import blocks
-from slotwatch.llm.storage import read_table, stored
-from slotwatch.llm.tables import cut, merged
+from slotwatch.llm.storage import in_small_batches, read_table, stored
+from slotwatch.llm.tables import hash_filter, in_filter
 
 LENGTH = 200
 #: Bytes of an anchor, and of a symbol of the transforms.
@@ -180,27 +180,12 @@ def merge_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield solve(pd.concat(waiting))
 
 
-def filter_places(anchors: np.ndarray) -> np.ndarray:
-    # the upper bits of smallest hashes are mostly zero
-    return anchors & np.uint64((1 << FILTER_BITS) - 1)
-
-
 def repeated_passages(texts: DataFrame) -> DataFrame:
     """For rows (i, t): the spans of window starts that repeat, as (i, h, at, spans)."""
-    spark = texts.sparkSession
+    spark = in_small_batches(texts).sparkSession
     several = texts.mapInPandas(anchor_rows, "anchor long").groupBy("anchor").count().where("count > 1")
 
-    def note(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(1 << FILTER_BITS, bool)
-        for batch in batches:
-            held[filter_places(batch["anchor"].to_numpy().view(np.uint64))] = True
-        yield cut([np.packbits(held)])
-
-    def either(total: np.ndarray, more: np.ndarray) -> None:
-        total |= more
-
-    filled = several.select("anchor").mapInPandas(note, "part int, data binary")
-    shared = spark.sparkContext.broadcast(merged(filled, np.uint8, 1 << FILTER_BITS - 3, either))
+    shared = spark.sparkContext.broadcast(hash_filter(several.select("anchor"), FILTER_BITS))
 
     def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -211,9 +196,7 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
                 firsts = np.unique(np.concatenate((firsts, starts[starts < len(anchors)])))
                 lasts = np.append(firsts[1:], len(anchors))
                 own = anchors[firsts]
-                at = filter_places(own)
-                bit = np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)
-                keep = (own > 0) & (shared.value[at >> np.uint64(3)] >> bit & 1).astype(bool)
+                keep = (own > 0) & in_filter(shared.value, own)
                 doc = np.searchsorted(ends, firsts[keep], "right")
                 place = firsts[keep] - starts[doc]
                 size = lasts[keep] - firsts[keep] + LENGTH - 1

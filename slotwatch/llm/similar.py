@@ -23,12 +23,12 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwatch.llm.components import smallest_reachable
-from slotwatch.llm.storage import read_table, stored
-from slotwatch.llm.tables import cut, merged
+from slotwatch.llm.storage import in_small_batches, read_table, stored
+from slotwatch.llm.tables import cut, hash_filter, in_filter, merged
 
 WORDS = 5
 PERCENT = 80
@@ -63,7 +63,7 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
                 sets = [shingles(t) for t in batch["t"].iloc[start : start + 1000]]
                 places = np.concatenate(sets) & np.uint64(total.size - 1)
                 total += np.bincount(places.astype(np.int64), minlength=total.size)
-        yield cut([np.minimum(total, 2**31).astype(np.uint32)])
+        yield from cut([np.minimum(total, 2**31).astype(np.uint32)])
 
     def add(total: np.ndarray, more: np.ndarray) -> None:
         np.minimum(total + more.astype(np.uint64), 2**32 - 1, out=total, casting="unsafe")
@@ -75,18 +75,27 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
     """0 for the counts that chance gives rare shingles, then one more for each doubling."""
     usual = counts.mean()
     above = counts / (usual + 6 * np.sqrt(usual) + 8)
-    return np.ceil(np.log2(np.maximum(above, 1))).astype(np.uint64)
+    return np.ceil(np.log2(np.maximum(above, 1))).astype(np.uint8)
 
 
 def in_order(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The set in global order: each shingle's class, then its hash, as one number."""
     own = classes[(hashes & np.uint64(classes.size - 1)).astype(np.int64)]
-    return np.sort(own << np.uint64(58) | hashes >> np.uint64(6))
+    return np.sort(own.astype(np.uint64) << np.uint64(58) | hashes >> np.uint64(6))
 
 
 def leading(ordered: np.ndarray) -> np.ndarray:
-    """The shingles of which a similar set has at least one among its own leading ones."""
-    return ordered[: len(ordered) - -(-len(ordered) * PERCENT // 100) + 1]
+    """The shingles of which similar sets have some in common.
+
+    Two similar sets share at least ``needed`` of the smaller set's size here.
+    """
+    size = len(ordered)
+    return ordered[: size - -(-size * PERCENT // 100) + needed(size)]
+
+
+def needed(size):
+    """How many leading shingles sets of this size (a number or a column) must share."""
+    return 1 + (F.floor(size / 20) if isinstance(size, Column) else size // 20)
 
 
 def node_of(hashes: np.ndarray) -> int:
@@ -120,16 +129,16 @@ def similar_sets(probe: np.ndarray, sets: list[np.ndarray]) -> list[bool]:
     return similar
 
 
+def promising(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) that met often enough, from rows (a, n_a, b, n_b) for each meeting."""
+    often = met.groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("times"))
+    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    return often.where((F.col("times") >= needed(small)) & (100 * small >= PERCENT * large)).select("a", "b")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, classes: Broadcast) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar enough."""
-    sizes = sets.select("node", "n")
-    fit = (
-        pairs.join(sizes.toDF("a", "n_a"), "a")
-        .join(sizes.toDF("b", "n_b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-        .select("a", "b")
-    )
-    fit = stored(fit, "pairs")
+    fit = stored(pairs, "pairs")
     groups = fit.groupBy("a").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
     fit = fit.join(groups, "a").withColumn("group", F.pmod(F.xxhash64("b"), "groups"))
     texts = sets.select("node", "text")
@@ -165,7 +174,7 @@ def verified(pairs: DataFrame, sets: DataFrame, classes: Broadcast) -> DataFrame
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles and component_id, the smallest id it is linked to."""
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     rows = docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("t"))
     classes = spark.sparkContext.broadcast(frequency_classes(shingle_counts(rows.select("t"))))
 
@@ -184,17 +193,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tokens = rows.mapInPandas(lead, "token long, node long")
     met = tokens.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
 
-    def note(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(1 << FILTER_BITS, bool)
-        for batch in batches:
-            held[batch["token"].to_numpy().view(np.uint64) & np.uint64(held.size - 1)] = True
-        yield cut([np.packbits(held)])
-
-    def either(total: np.ndarray, more: np.ndarray) -> None:
-        total |= more
-
-    several = met.where("lo < hi").select("token").mapInPandas(note, "part int, data binary")
-    meeting = spark.sparkContext.broadcast(merged(several, np.uint8, 1 << FILTER_BITS - 3, either))
+    several = hash_filter(met.where("lo < hi").select("token"), FILTER_BITS)
+    meeting = spark.sparkContext.broadcast(several)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,9 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     out.append((i, 0, None, None, None))
                     continue
                 first = leading(in_order(own, classes.value))
-                at = first & np.uint64((1 << FILTER_BITS) - 1)
-                bit = np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)
-                first = first[(meeting.value[at >> np.uint64(3)] >> bit & 1).astype(bool)]
+                first = first[in_filter(meeting.value, first)]
                 some = len(first) > 0
                 out.append((i, len(own), node_of(own), first.view(np.int64), text if some else None))
             yield pd.DataFrame(out, columns=["i", "n", "node", "tokens", "text"]).astype(
@@ -221,32 +219,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "shingle-sets",
     )
     sets = stored(described.where("text is not null").dropDuplicates(["node"]), "distinct-sets")
-    shared = sets.select("node", F.explode("tokens").alias("token"))
+    shared = sets.select("node", "n", F.explode("tokens").alias("token"))
 
-    def chosen(seed: int) -> F.Column:
-        return F.min(F.struct(F.xxhash64("node", F.lit(seed)), "node"))["node"]
+    def chosen(seed: int) -> Column:
+        return F.min(F.struct(F.xxhash64("node", F.lit(seed)), "node", "n"))
 
     hubs = shared.groupBy("token").agg(F.array(*[chosen(s) for s in range(3)]).alias("hubs"))
-    pairs = (
-        shared.join(hubs, "token")
-        .select(F.explode(F.array_distinct("hubs")).alias("a"), F.col("node").alias("b"))
-        .where("a <> b")
-        .distinct()
+    meetings = shared.join(hubs, "token").select(
+        F.explode(F.array_distinct(F.transform("hubs", lambda h: F.struct(h["node"], h["n"])))).alias("hub"),
+        F.col("node").alias("b"),
+        F.col("n").alias("n_b"),
     )
-    links = stored(verified(pairs, sets, classes), "similar")
+    meetings = meetings.select(F.col("hub.node").alias("a"), F.col("hub.n").alias("n_a"), "b", "n_b")
+    links = stored(verified(promising(meetings.where("a <> b")), sets, classes), "similar")
 
     roots = smallest_reachable(links)
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = placed.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
     placed = stored(placed.join(apart.where("lo < hi").select("token"), "token"), "unconnected")
+    placed = placed.select("token", "node", "n", "root")
     rest = (
-        placed.toDF("token", "a", "root_a")
-        .join(placed.toDF("token", "b", "root_b"), "token")
+        placed.toDF("token", "a", "n_a", "root_a")
+        .join(placed.toDF("token", "b", "n_b", "root_b"), "token")
         .where("root_a < root_b")
-        .select("a", "b")
-        .distinct()
     )
-    more = stored(verified(rest, sets, classes), "similar")
+    more = stored(verified(promising(rest), sets, classes), "similar")
     if not more.isEmpty():
         roots = smallest_reachable(links.union(more))
 

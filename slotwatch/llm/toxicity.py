@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.storage import read_table
+from slotwatch.llm.storage import in_small_batches, read_table
 
 FEATURE_BITS = 20
 MARKS = b".,;:!?\"'()[]"
@@ -104,7 +104,7 @@ def learn_toxicity(labelled: DataFrame, how: Learning = Learning()) -> ToxicityM
             at = np.flatnonzero(w)
             yield pd.DataFrame({"feature": at, "weight": w[at]})
 
-    rows = labelled.select("text", "toxic").repartition(1)
+    rows = in_small_batches(labelled).select("text", "toxic").repartition(1)
     found = rows.mapInPandas(fit, "feature long, weight double").toPandas()
     bias = found["feature"] == 1 << FEATURE_BITS
     rest = found[~bias]
@@ -115,7 +115,7 @@ def learn_toxicity(labelled: DataFrame, how: Learning = Learning()) -> ToxicityM
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``toxicity``, the probability that a text is toxic."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def judge(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
