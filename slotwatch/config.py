@@ -51,9 +51,6 @@ class MarketSettings:
     model_train_range: tuple[dt.date, dt.date] = (dt.date(2026, 2, 3), dt.date(2026, 3, 15))
     model_score_from: dt.date = dt.date(2026, 3, 16)
     model_seed: int = 42
-    # configuration tables larger than this are joined instead of being
-    # inlined into the plan as literals
-    max_inline_rows: int = 10_000
     extra: dict = field(default_factory=dict)
 
 

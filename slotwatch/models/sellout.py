@@ -51,24 +51,33 @@ def slot_examples(obs: DataFrame, service_start: dt.date | None) -> DataFrame:
     if service_start is not None:
         base = base.filter(F.col("tee_date") >= F.lit(service_start))
     priced = F.col("price").isNotNull()
+    sighting = F.struct("scrape_timestamp", F.col("price").isNull().alias("unpriced"), "price")
     slots = base.groupBy(*SLOT_KEY).agg(
         F.min("scrape_timestamp").alias("first_seen_at"),
         F.max("scrape_timestamp").alias("last_seen_at"),
-        # lowest price at the earliest timed priced scrape: deterministic even
-        # when one scrape repeats the slot with different prices
+        # lowest price at the first sighting itself, null if it had none
+        F.min(F.when(F.col("scrape_timestamp").isNotNull(), sighting))["price"].alias("_opening"),
+        # lowest price at the earliest timed priced scrape, for reports over finished days
         F.min_by(
             F.when(priced, F.col("price")),
             F.when(priced & F.col("scrape_timestamp").isNotNull(), F.struct("scrape_timestamp", "price")),
         ).alias("first_price"),
     )
     day = Window.partitionBy(*DAY_KEY)
-    slots = slots.withColumn("_last_scrape", F.max("last_seen_at").over(day)).withColumn(
-        # rounded so summation order cannot change the feature
-        "_group_first_price", C.round_half_away(F.avg("first_price").over(day), 9)
+    # the first prices of other slots listed up to then
+    known = day.orderBy("first_seen_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    others = F.count("_opening").over(known) - F.col("_opening").isNotNull().cast("int")
+    total = F.coalesce(F.sum("_opening").over(known), F.lit(0.0)) - F.coalesce("_opening", F.lit(0.0))
+    # means are rounded so summation order cannot change them
+    slots = slots.select(
+        "*",
+        F.max("last_seen_at").over(day).alias("_last_scrape"),
+        C.round_half_away(C.safe_div(total, others), 9).alias("_others_opening"),
+        C.round_half_away(F.avg("first_price").over(day), 9).alias("_group_first_price"),
     )
     hour = C.tee_hour("tee_time")
     weekday = C.iso_weekday("tee_date")
-    first_price = F.coalesce(F.col("first_price"), F.col("_group_first_price"))
+    first_price = F.coalesce(F.col("_opening"), F.col("_others_opening"))
     return slots.select(
         *SLOT_KEY,
         F.when(F.col("last_seen_at") < F.col("_last_scrape"), 1.0).otherwise(0.0).alias("label"),
@@ -78,10 +87,10 @@ def slot_examples(obs: DataFrame, service_start: dt.date | None) -> DataFrame:
             F.datediff("tee_date", F.to_date("first_seen_at")).cast("double"), F.lit(0.0)
         ).alias("lead_days"),
         F.coalesce(F.log1p(F.greatest(first_price, F.lit(0.0))), F.lit(0.0)).alias("log_first_price"),
-        F.coalesce(C.safe_div(F.col("first_price"), F.col("_group_first_price")), F.lit(1.0)).alias(
+        F.coalesce(C.safe_div(F.col("_opening"), F.col("_others_opening")), F.lit(1.0)).alias(
             "price_ratio"
         ),
-        F.col("first_price").isNull().cast("double").alias("price_missing"),
+        F.col("_opening").isNull().cast("double").alias("price_missing"),
         F.col("first_price").alias("first_price"),
         C.safe_div(F.col("first_price"), F.col("_group_first_price")).alias("relative_first_price"),
         (weekday >= 6).cast("double").alias("weekend"),

@@ -16,27 +16,17 @@ from slotwatch.sources.observations import OBSERVATION_COLUMNS
 def canonicalize(obs: DataFrame, aliases: AliasMap, keep_raw: str | None = None) -> DataFrame:
     """Replace ``course_name`` by its canonical name.
 
-    An inlined map is a literal map lookup (no join, no shuffle). A large
-    alias table is left-joined on the raw name; adaptive execution then picks
-    a broadcast by measured size or splits a skewed hot name.
+    The alias table is left-joined on the raw name; adaptive execution then
+    picks a broadcast by measured size or splits a skewed hot name.
     """
     if keep_raw:
         obs = obs.withColumn(keep_raw, F.col("course_name"))
-    if aliases.inline:
-        return obs.withColumn("course_name", aliases.lookup(F.col("course_name")))
-    table = aliases.table.select(
+    table = aliases.frame(obs.sparkSession).select(
         F.col("raw_name").alias("_alias_raw"), F.col("canonical_name").alias("_alias_canonical")
     )
-    cols = obs.columns
-    joined = obs.join(table, obs["course_name"] == table["_alias_raw"], "left")
-    return joined.select(
-        *[
-            F.coalesce(F.col("_alias_canonical"), F.col("course_name")).alias("course_name")
-            if c == "course_name"
-            else F.col(c)
-            for c in cols
-        ]
-    )
+    name = F.coalesce(F.col("_alias_canonical"), F.col("course_name")).alias("course_name")
+    joined = obs.join(table, F.col("course_name") == F.col("_alias_raw"), "left")
+    return joined.select(*[name if c == "course_name" else F.col(c) for c in obs.columns])
 
 
 def course_is(aliases: AliasMap, canonical: str) -> Column:
@@ -51,21 +41,13 @@ def course_is(aliases: AliasMap, canonical: str) -> Column:
 
 def select_course(obs: DataFrame, aliases: AliasMap, canonical: str) -> DataFrame:
     """Sightings of one canonical course under any of its spellings."""
-    if aliases.inline:
-        return canonicalize(obs.filter(course_is(aliases, canonical)), aliases)
-    return canonicalize(obs, aliases).filter(F.col("course_name") == F.lit(canonical))
+    return obs.filter(course_is(aliases, canonical)).withColumn("course_name", F.lit(canonical))
 
 
 def course_sightings(obs: DataFrame, aliases: AliasMap, canonical: str) -> DataFrame:
     """Every sighting of one canonical course, raw spelling kept for audit."""
-    if aliases.inline:
-        picked = obs.filter(course_is(aliases, canonical))
-        out = canonicalize(picked, aliases, keep_raw="raw_course_name")
-    else:
-        out = canonicalize(obs, aliases, keep_raw="raw_course_name").filter(
-            F.col("course_name") == F.lit(canonical)
-        )
-    return out.select("raw_course_name", *OBSERVATION_COLUMNS)
+    picked = select_course(obs.withColumn("raw_course_name", F.col("course_name")), aliases, canonical)
+    return picked.select("raw_course_name", *OBSERVATION_COLUMNS)
 
 
 def canonical_course_names(obs: DataFrame, aliases: AliasMap) -> DataFrame:
@@ -74,21 +56,7 @@ def canonical_course_names(obs: DataFrame, aliases: AliasMap) -> DataFrame:
     counted = obs.groupBy(F.col("course_name").alias("raw_name")).agg(
         F.count(F.lit(1)).alias("sightings")
     )
-    if aliases.inline:
-        mapping = aliases.as_dict()
-        if mapping:
-            keys = F.array(*[F.lit(k) for k in sorted(mapping)])
-            is_alias = F.coalesce(F.array_contains(keys, F.col("raw_name")), F.lit(False))
-        else:
-            is_alias = F.lit(False)
-        canonical = aliases.lookup(F.col("raw_name"))
-        return counted.select(
-            "raw_name",
-            canonical.alias("canonical_name"),
-            is_alias.alias("is_alias"),
-            "sightings",
-        )
-    table = aliases.table.select(
+    table = aliases.frame(obs.sparkSession).select(
         F.col("raw_name").alias("_alias_raw"), F.col("canonical_name").alias("_alias_canonical")
     )
     joined = counted.join(table, counted["raw_name"] == table["_alias_raw"], "left")
@@ -131,4 +99,4 @@ def alias_candidates(obs: DataFrame, aliases_df: DataFrame, roster_df: DataFrame
 
 def _fold(c: Column) -> Column:
     # trim every kind of surrounding white space, then lower-case
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))

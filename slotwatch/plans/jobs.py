@@ -8,6 +8,9 @@ result as a lazy DataFrame. Parameters come from
 
 from __future__ import annotations
 
+import datetime as dt
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +28,13 @@ from slotwatch.operators import summary as S
 from slotwatch.operators.canonical import canonicalize
 from slotwatch.plans import reports as R
 from slotwatch.sources.dimensions import read_alias_map, read_channels, read_roster
-from slotwatch.session import scratch_path
+from slotwatch.session import checkpoint_root
 from slotwatch.sources.ingest import ingest_observations as _ingest
 from slotwatch.sources.observations import read_sightings, table_path
 
 
 def _inputs(spark: SparkSession, base_dir: str, settings: MarketSettings):
-    return read_sightings(spark, base_dir), read_alias_map(spark, base_dir, settings.max_inline_rows)
+    return read_sightings(spark, base_dir), read_alias_map(spark, base_dir)
 
 
 def daily_market_report(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -102,15 +105,33 @@ def benchmark_report_by_channel(spark: SparkSession, base_dir: str, settings: Ma
 # --- cross-channel availability -------------------------------------------
 
 
-def _availability(spark: SparkSession, base_dir: str, settings: MarketSettings):
+def _availability(
+    spark: SparkSession,
+    base_dir: str,
+    settings: MarketSettings,
+    tee_date: dt.date | None = None,
+    course: str | None = None,
+):
     obs, aliases = _inputs(spark, base_dir, settings)
-    channels = read_channels(spark, base_dir, settings.max_inline_rows)
-    avail = AV.channel_availability(canonicalize(obs, aliases), channels.names, channels.preferred)
-    return avail, channels
-
-
-def channel_availability(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _availability(spark, base_dir, settings)[0]
+    channels = read_channels(spark, base_dir)
+    if tee_date is not None:
+        obs = obs.filter(F.col("tee_date") == F.lit(tee_date))
+    named = canonicalize(obs, aliases) if course is None else CN.select_course(obs, aliases, course)
+    return AV.channel_availability(named, channels.names, channels.preferred), channels
+
+
+def channel_availability(
+    spark: SparkSession,
+    base_dir: str,
+    settings: MarketSettings = DEFAULT_SETTINGS,
+    tee_date: dt.date | None = None,
+    course: str | None = None,
+) -> DataFrame:
+    """Where each tee time can be booked; for one service date or one course if given.
+
+    Both choices are filters on the stored columns, so only their rows are read.
+    """
+    return _availability(spark, base_dir, settings, tee_date, course)[0]
 
 
 def channel_availability_summary(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -140,7 +161,7 @@ def rate_parity_daily(spark: SparkSession, base_dir: str, settings: MarketSettin
 
 def channel_first_listing(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     obs, aliases = _inputs(spark, base_dir, settings)
-    channels = read_channels(spark, base_dir, settings.max_inline_rows)
+    channels = read_channels(spark, base_dir)
     return AV.channel_first_listing(canonicalize(obs, aliases), channels.names)
 
 
@@ -153,7 +174,7 @@ def price_history(spark: SparkSession, base_dir: str, settings: MarketSettings =
 
 
 def _history_long(spark: SparkSession, base_dir: str, settings: MarketSettings):
-    roster = read_roster(spark, base_dir, settings.max_inline_rows)
+    roster = read_roster(spark, base_dir)
     long = H.history_long(price_history(spark, base_dir, settings), roster.courses, settings.monitored_course)
     return long, roster
 
@@ -271,7 +292,7 @@ def price_trend(spark: SparkSession, base_dir: str, settings: MarketSettings = D
 
 def competitor_matrix(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     obs, aliases = _inputs(spark, base_dir, settings)
-    roster = read_roster(spark, base_dir, settings.max_inline_rows)
+    roster = read_roster(spark, base_dir)
     slots = R.benchmark_slots(obs, aliases, settings.as_of_range, settings.benchmark_service_range)
     return BV.competitor_matrix(S.benchmark_daily_summary(slots), roster.courses, settings.monitored_course)
 
@@ -297,7 +318,7 @@ def course_sightings(spark: SparkSession, base_dir: str, settings: MarketSetting
 
 
 def data_quality_report(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
-    channels = read_channels(spark, base_dir, settings.max_inline_rows)
+    channels = read_channels(spark, base_dir)
     return Q.data_quality_report(read_sightings(spark, base_dir), channels.names)
 
 
@@ -339,10 +360,13 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str, settings: MarketS
 
 
 def ingest_observations(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Store the sightings as the observation table, in a fresh folder below
-    the session's shared checkpoint root, with its check report beside it."""
-    channels = read_channels(spark, base_dir, settings.max_inline_rows)
-    root = scratch_path(spark, "observation-table")
+    """Store the sightings as the observation table, with its check report beside it.
+
+    The table lies below the session's shared checkpoint root, in a folder of
+    its own for each input, so that running again replaces it.
+    """
+    channels = read_channels(spark, base_dir)
+    root = f"{checkpoint_root(spark)}/observation-table-{crc32(base_dir.encode()):08x}"
     return _ingest(
         spark, table_path(base_dir, "tee_sightings"), f"{root}/observations", f"{root}/checks", channels.names
     )

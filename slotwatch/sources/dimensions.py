@@ -1,18 +1,15 @@
-"""Small configuration tables: course aliases, the monitored roster and the
-sales channels.
-
-They are read once per job. When a table is small enough (checked by reading
-at most ``max_inline_rows + 1`` rows) its values are inlined into the plan as
-literals, so canonicalisation is a map lookup inside whole-stage codegen and
-course filters can be pushed to the Parquet scan. A larger alias table is
-joined instead and never passes through the driver.
+"""Configuration tables: course aliases, the monitored roster and the sales channels.
+
+The alias table is joined to the sightings whatever its size; adaptive
+execution broadcasts it when it is small. To pick one course, only that
+course's spellings are read, so that they reach the scan as a filter.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwatch.config import DEFAULT_SETTINGS
@@ -23,29 +20,18 @@ from slotwatch.sources.observations import table_path
 class AliasMap:
     """Raw course spelling -> canonical course name, matched exactly.
 
-    Names not listed are their own canonical name; null stays null.
-    ``pairs`` holds the inlined entries; ``table`` is set instead when the
-    map is too large to inline.
+    Names not listed are their own canonical name; null stays null. The
+    entries are either a ``table`` (raw_name, canonical_name) or ``pairs``
+    that the caller spells out.
     """
 
     pairs: tuple[tuple[str, str], ...] = ()
     table: DataFrame | None = None
 
-    @property
-    def inline(self) -> bool:
-        return self.table is None
-
-    def as_dict(self) -> dict[str, str]:
-        return dict(self.pairs)
-
-    def lookup(self, raw: Column) -> Column:
-        """Canonical name of ``raw``; only valid for an inlined map."""
-        if not self.inline:
-            raise ValueError("alias map is joined, not inlined")
-        if not self.pairs:
-            return raw
-        literal_map = F.create_map(*[F.lit(v) for pair in self.pairs for v in pair])
-        return F.coalesce(F.try_element_at(literal_map, raw), raw)
+    def frame(self, spark: SparkSession) -> DataFrame:
+        if self.table is not None:
+            return self.table
+        return spark.createDataFrame(list(self.pairs), "raw_name string, canonical_name string")
 
     def spellings_of(self, canonical: str) -> list[str]:
         """Every raw spelling whose canonical name is ``canonical``.
@@ -53,34 +39,25 @@ class AliasMap:
         The name itself belongs to the set unless the map sends it to
         another course.
         """
-        if not self.inline:
-            raise ValueError("alias map is joined, not inlined")
-        mapping = self.as_dict()
-        names = sorted(raw for raw, canon in self.pairs if canon == canonical)
-        if canonical not in mapping:
+        pairs = self.pairs
+        if self.table is not None:
+            own = (F.col("canonical_name") == canonical) | (F.col("raw_name") == canonical)
+            pairs = [tuple(r) for r in self.table.where(own).select("raw_name", "canonical_name").collect()]
+        names = sorted(raw for raw, canon in pairs if canon == canonical)
+        if canonical not in dict(pairs):
             names.append(canonical)
         return names
 
 
-def read_alias_map(
-    spark: SparkSession, base_dir: str, max_inline_rows: int = DEFAULT_SETTINGS.max_inline_rows
-) -> AliasMap:
-    aliases = spark.read.parquet(table_path(base_dir, "course_aliases")).select(
-        "raw_name", "canonical_name"
-    )
-    return alias_map_from(aliases, max_inline_rows)
+def read_alias_map(spark: SparkSession, base_dir: str) -> AliasMap:
+    return alias_map_from(spark.read.parquet(table_path(base_dir, "course_aliases")))
 
 
-def alias_map_from(aliases: DataFrame, max_inline_rows: int = DEFAULT_SETTINGS.max_inline_rows) -> AliasMap:
-    """Inline the alias table when it is small, otherwise keep it as a join."""
-    sample = aliases.limit(max_inline_rows + 1).collect()
-    if len(sample) > max_inline_rows:
-        return AliasMap(table=aliases.dropDuplicates(["raw_name"]))
-    pairs = {}
-    for row in sample:
-        if row["raw_name"] is not None and row["canonical_name"] is not None:
-            pairs.setdefault(row["raw_name"], row["canonical_name"])
-    return AliasMap(pairs=tuple(sorted(pairs.items())))
+def alias_map_from(aliases: DataFrame) -> AliasMap:
+    """The first canonical name by alphabet counts for a spelling listed twice."""
+    known = aliases.where("raw_name is not null and canonical_name is not null")
+    first = F.array_min(F.collect_set("canonical_name"))
+    return AliasMap(table=known.groupBy("raw_name").agg(first.alias("canonical_name")))
 
 
 @dataclass(frozen=True)
@@ -96,21 +73,16 @@ class Roster:
         )
 
 
-def read_roster(
-    spark: SparkSession, base_dir: str, max_rows: int = DEFAULT_SETTINGS.max_inline_rows
-) -> Roster:
-    rows = (
-        spark.read.parquet(table_path(base_dir, "course_roster"))
-        .select("course_name", "roster_order")
-        .orderBy("roster_order", "course_name")
-        .limit(max_rows + 1)
-        .collect()
-    )
-    if len(rows) > max_rows:
-        raise ValueError(f"roster has more than {max_rows} courses")
+def read_roster(spark: SparkSession, base_dir: str) -> Roster:
+    """The roster as a list, for reports that have a column or a row for each course on it."""
+    rows = roster_table(spark, base_dir).orderBy("roster_order", "course_name").collect()
     return Roster(courses=tuple(r["course_name"] for r in rows))
 
 
+def roster_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(base_dir, "course_roster")).select("course_name", "roster_order")
+
+
 @dataclass(frozen=True)
 class Channels:
     """Sales channels in display order and the preferred one."""
@@ -119,18 +91,14 @@ class Channels:
     preferred: str
 
 
-def read_channels(
-    spark: SparkSession, base_dir: str, max_rows: int = DEFAULT_SETTINGS.max_inline_rows
-) -> Channels:
+def read_channels(spark: SparkSession, base_dir: str) -> Channels:
+    """The channels as a list: availability reports have columns for each of them."""
     rows = (
         spark.read.parquet(table_path(base_dir, "sales_channels"))
         .select("channel", "channel_order", "is_preferred")
         .orderBy("channel_order", "channel")
-        .limit(max_rows + 1)
         .collect()
     )
-    if len(rows) > max_rows:
-        raise ValueError(f"channel table has more than {max_rows} rows")
     preferred = [r["channel"] for r in rows if r["is_preferred"]]
     return Channels(
         names=tuple(r["channel"] for r in rows),

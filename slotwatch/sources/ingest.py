@@ -61,7 +61,9 @@ def ingest_observations(
     obs = read_observations(spark, source, verify=True)
     # cluster rows by date so each date partition gets a few large files;
     # the rebalance lets adaptive execution split a large date across tasks
-    obs.hint("rebalance", "tee_date").write.mode("overwrite").partitionBy("tee_date").parquet(target)
+    obs.hint("rebalance", "tee_date").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"  # dates missing from the input go
+    ).partitionBy("tee_date").parquet(target)
     stored = read_observations(spark, target)
     ingest_checks(stored, channels).coalesce(1).write.mode("overwrite").parquet(report)
     return stored.select(*OBSERVATION_COLUMNS)

@@ -52,7 +52,8 @@ def read_observations(spark: SparkSession, path: str, verify: bool = False) -> D
     being read as nulls.
     """
     if verify:
-        check_observation_schema(spark.read.parquet(path).schema)
+        for file in spark.read.schema(OBSERVATION_SCHEMA).parquet(path).inputFiles():
+            check_observation_schema(spark.read.parquet(file).schema)
     return spark.read.schema(OBSERVATION_SCHEMA).parquet(path)
 
 

@@ -6,8 +6,7 @@ downstream report is recomputed by (service date or scrape day), then by
 batch. The write uses dynamic partition overwrite, so writing a batch again
 replaces only its own leaves and replaying a batch after a crash never
 double-counts it. A batch then reads back only the folders of the partition
-values it touched, by explicit path, so neither listing nor scanning grows
-with the number of batches stored for other dates.
+values it touched.
 """
 
 from __future__ import annotations
@@ -20,11 +19,6 @@ from pyspark.sql import types as T
 
 from slotwatch.sources.observations import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
-# Above this many touched partition values a batch is matched to the store
-# by a join instead of a literal partition filter.
-MAX_LITERAL_PARTITIONS = 10_000
-
-
 @dataclass(frozen=True)
 class PartitionSpec:
     """How sightings map to store and sink partitions."""
@@ -73,17 +67,6 @@ class ObservationStore:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).option("basePath", self.root).parquet(self.root)
 
-    def _folder(self, value) -> str:
-        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-        return f"{self.root}/{self.spec.name}={text}"
-
-    def read_values(self, values: list) -> DataFrame:
-        """Stored rows of the given partition values only."""
-        paths = [self._folder(v) for v in values]
-        if not paths:
-            return self.spark.createDataFrame([], self._schema())
-        return self.spark.read.schema(self._schema()).option("basePath", self.root).parquet(*paths)
-
     def touched(self, batch: DataFrame) -> DataFrame:
         """Distinct partition values of a batch."""
         return batch.select(self.spec.expr.alias(self.spec.name)).distinct()
@@ -92,18 +75,14 @@ class ObservationStore:
         """All stored rows of the partitions the batch touched, and those
         partition values.
 
-        A bounded list of values is read by explicit folder paths; a longer
-        one falls back to a null-safe semi join against the whole store.
+        The join on the partition column prunes folders at run time; rows
+        without a value are matched on their own.
         """
         touched = self.touched(batch)
         name = self.spec.name
-        values = [r[0] for r in touched.limit(MAX_LITERAL_PARTITIONS + 1).collect()]
-        if len(values) <= MAX_LITERAL_PARTITIONS:
-            return self.read_values(values), touched
         stored = self.read()
-        matched = stored.join(
-            touched.withColumnRenamed(name, "_touched"),
-            stored[name].eqNullSafe(F.col("_touched")),
-            "left_semi",
-        )
-        return matched, touched
+        dated = stored.join(touched, name, "left_semi")
+        blank = touched.where(F.col(name).isNull()).select(F.lit(1).alias("_blank"))
+        undated = stored.where(F.col(name).isNull()).withColumn("_blank", F.lit(1))
+        undated = undated.join(blank, "_blank", "left_semi").drop("_blank")
+        return dated.select(stored.columns).union(undated.select(stored.columns)), touched

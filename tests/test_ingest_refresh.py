@@ -41,6 +41,24 @@ def test_ingest_rejects_other_schema(spark):
         ingest_observations(spark, f"{out}/bad", f"{out}/t", f"{out}/r")
 
 
+def test_ingest_rejects_one_bad_file_among_good_ones(spark):
+    out = shared_dir(spark, "ingest-mixed-")
+    spark.createDataFrame(ROWS, OBSERVATION_SCHEMA).write.parquet(f"{out}/in")
+    spark.range(3).withColumnRenamed("id", "price").write.mode("append").parquet(f"{out}/in")
+    with pytest.raises(ValueError):
+        ingest_observations(spark, f"{out}/in", f"{out}/t", f"{out}/r")
+
+
+def test_ingest_again_drops_dates_that_are_gone(spark):
+    out = shared_dir(spark, "ingest-again-")
+    rows = spark.createDataFrame(ROWS, OBSERVATION_SCHEMA)
+    rows.write.parquet(f"{out}/first")
+    rows.filter(F.col("tee_date") == D2).write.parquet(f"{out}/second")
+    ingest_observations(spark, f"{out}/first", f"{out}/t", f"{out}/r")
+    left = ingest_observations(spark, f"{out}/second", f"{out}/t", f"{out}/r")
+    assert {r.tee_date for r in left.collect()} == {D2}
+
+
 D1, D2 = dt.date(2026, 3, 10), dt.date(2026, 3, 11)
 
 

@@ -1,5 +1,6 @@
 """Physical-plan properties that matter at scale."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -35,7 +36,7 @@ def physical(df) -> str:
 @pytest.mark.parametrize("name", SINGLE_SCAN)
 def test_one_scan_no_python(spark, sf001, name):
     plan = physical(getattr(jobs, name)(spark, sf001))
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
+    assert len(re.findall(r"^Location: .*tee_sightings", plan, flags=re.M)) == 1
     assert not any(node in plan for node in PYTHON_NODES)
 
 
@@ -52,6 +53,16 @@ def test_course_filter_is_pushed(spark, sf001):
     assert "In(course_name" in physical(df)
 
 
+def test_availability_of_one_course_and_date_filters_the_scan(spark, sf001):
+    day, course = dt.date(2026, 3, 1), "marrowby_golf_club_east"
+    own = jobs.channel_availability(spark, sf001, tee_date=day, course=course)
+    plan = physical(own)
+    assert "In(course_name" in plan and "EqualTo(tee_date,2026-03-01)" in plan
+    everything = jobs.channel_availability(spark, sf001)
+    same = everything.filter((everything.tee_date == day) & (everything.course_name == course))
+    assert sorted(map(tuple, own.collect()), key=str) == sorted(map(tuple, same.collect()), key=str)
+
+
 def test_no_unpartitioned_window(spark, sf001):
     for name in ["channel_availability", "filter_options", "benchmark_rank_counts_all_courses"]:
         plan = physical(getattr(jobs, name)(spark, sf001))
