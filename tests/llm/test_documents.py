@@ -207,4 +207,5 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path)
     # the copies' only line stays in the last of them, which is similar to document 2
     assert not {0, 1} & ids[2] and {2, 5, 10, 14, 17} <= ids[2]
     assert ids[2] - ids[3] == {4}
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() >= len(ids[3])
+    packed = corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path))
+    assert {r.doc_id for r in packed.collect()} == ids[3]
