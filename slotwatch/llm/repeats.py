@@ -38,7 +38,7 @@ ANCHOR, BLOCK = 64, 25
 FILTER_BITS = 27
 #: Bytes of segments merged at once, and the most segments with one anchor
 #: that one task takes; windows of more are counted one by one instead.
-MERGED, CROWD = 4_000_000, 50_000
+MERGED, CROWD = 500_000, 50_000
 
 MULTIPLIERS = [np.uint64(0x9E3779B97F4A7C15 + 2 * k * k) for k in range(7)]
 
@@ -109,10 +109,18 @@ def tied(same: np.ndarray) -> np.ndarray:
     return same | np.append(same[1:], False)
 
 
+def stable_order(values: np.ndarray, bits: int) -> np.ndarray:
+    """Stable order of whole numbers below 2**bits: counting sorts of 16 bits each, lowest first."""
+    order = np.argsort(values.astype(np.uint16), kind="stable")
+    for k in range(16, bits, 16):
+        order = order[np.argsort((values >> values.dtype.type(k)).astype(np.uint16)[order], kind="stable")]
+    return order
+
+
 def shard_transform(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A shard's symbols and its suffixes in the order of their first symbol."""
     symbols = block_symbols(np.frombuffer(b"".join(segments) + bytes(BLOCK - 1), np.uint8))
-    return symbols, np.argsort(symbols, kind="stable")
+    return symbols, stable_order(symbols, 64)
 
 
 def repeated_starts(shards: list[list[bytes]]) -> np.ndarray:
@@ -122,22 +130,24 @@ def repeated_starts(shards: list[list[bytes]]) -> np.ndarray:
     symbols = np.concatenate([p[0] for p in parts])
     bases = np.cumsum([0] + [len(p[0]) for p in parts[:-1]])
     sizes = np.array([len(s) for shard in shards for s in shard])
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(symbols))  # bytes to the segment's end
+    into = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)  # bytes from the segment's start
+    complete, preceded = into <= np.repeat(sizes, sizes) - BLOCK, into >= BLOCK
     interleave = np.concatenate([p[1] + base for p, base in zip(parts, bases, strict=True)])
-    interleave = interleave[left[interleave] >= BLOCK]
+    interleave = interleave[complete[interleave]]
     interleave = interleave[np.argsort(symbols[interleave], kind="stable")]
     own = symbols[interleave]
     same = np.append(False, own[1:] == own[:-1])
+    ranks = np.zeros(len(symbols), np.uint32)  # of the symbols, which are told apart by now
+    ranks[interleave] = np.cumsum(~same)
     for _ in range(LENGTH // BLOCK - 1):
         keep = tied(same)
         interleave, group = interleave[keep], np.cumsum(~same)[keep]
         # suffixes one block longer, where the segment goes back as far
-        inside = interleave >= BLOCK
-        inside[inside] = left[interleave[inside] - BLOCK] == left[interleave[inside]] + BLOCK
+        inside = preceded[interleave]
         interleave, group = interleave[inside] - BLOCK, group[inside]
-        order = np.argsort(symbols[interleave], kind="stable")
+        order = stable_order(ranks[interleave], 32)
         interleave, group = interleave[order], group[order]
-        own = symbols[interleave]
+        own = ranks[interleave]
         same = np.append(False, (own[1:] == own[:-1]) & (group[1:] == group[:-1]))[: len(own)]
     out = np.zeros(len(symbols), bool)
     out[interleave[tied(same)]] = True
@@ -154,6 +164,13 @@ def merge_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For segments in the order of their anchors: the repeated window starts of each, as runs."""
 
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        # copies of a segment that meets no other one repeat whole
+        alone = (rows["n"] > 1) & ~rows.duplicated("anchor", keep=False)
+        whole = [[[0, len(s) - LENGTH + 1]] for s in rows["segment"][alone]]
+        found = pd.DataFrame({"key": rows["key"][alone], "spans": whole})
+        return pd.concat([found, compare(rows[~alone])]) if not alone.all() else found
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         segments = rows["segment"].tolist()
         shards = [segments[k : k + 2000] for k in range(0, len(segments), 2000)]
         flags = repeated_starts(shards)

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from slotwatch.llm import repeats
 from slotwatch.llm.language import identify_languages, learn_languages
 from slotwatch.llm.leaks import build_index, find_leaks, search, terms, words
 from slotwatch.llm.lines import drop_repeated_lines
@@ -91,7 +92,9 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
-def test_repeated_passages_match_plain_search(docs, nothing):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_repeated_passages_match_plain_search(docs, nothing, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     data = [(i, (t or "").encode()) for i, t, *_ in rows()]
     seen = Counter(b[k : k + 200] for _, b in data for k in range(len(b) - 199))
     expected = Counter()
