@@ -8,8 +8,11 @@ date combines
 * the course's weekday profile: mean daily price of past service dates on
   the same weekday (falling back to the course mean), and
 * the lead-time curve: where early sightings of the upcoming date already
-  exist, their mean is moved by the course's ratio between final-day prices
-  and prices seen at that lead time in the past.
+  exist, those of each lead day are moved by the course's past ratio between
+  a date's mean price and the prices seen at that lead day.
+
+A course without past service dates is forecast from its early sightings
+alone; dates that have none get the mean of those that do.
 
 Both parts are aggregates over the history; the upcoming dates form a short
 date spine per course. Actual prices, when the data holds them, are attached
@@ -63,27 +66,25 @@ def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> D
     course_mean = daily.groupBy("course_name").agg(
         F.avg("day_price").alias("course_price"), F.count(F.lit(1)).alias("history_dates")
     )
-    # lead-time curve: mean price by lead days relative to the final-day mean
-    by_lead = past.groupBy("course_name", "lead_days").agg(
-        (F.sum("p_sum") / F.sum("p_n")).alias("lead_price")
-    )
-    final = by_lead.filter(F.col("lead_days") == 0).select(
-        "course_name", F.col("lead_price").alias("final_price")
+    # lead-time curve: how a date's mean price compares with what each lead day showed
+    curve = (
+        past.join(daily, ["course_name", "tee_date"])
+        .groupBy("course_name", "lead_days")
+        .agg(C.safe_div(F.sum(F.col("day_price") * F.col("p_n")), F.sum("p_sum")).alias("lead_factor"))
     )
-    curve = by_lead.join(final, "course_name", "inner").select(
-        "course_name", "lead_days", C.safe_div("final_price", "lead_price").alias("lead_factor")
-    )
-    # early sightings of upcoming dates, at their lead time from the cutoff
+    # early sightings of upcoming dates, each lead day moved by its own factor
+    moved = F.col("p_sum") * F.coalesce(F.col("lead_factor"), F.lit(1.0))
     upcoming_seen = (
         known.filter(F.col("tee_date") > F.lit(cutoff))
+        .join(curve, ["course_name", "lead_days"], "left")
         .groupBy("course_name", "tee_date")
-        .agg((F.sum("p_sum") / F.sum("p_n")).alias("early_price"))
-        .withColumn("lead_days", F.datediff("tee_date", F.lit(cutoff)))
+        .agg((F.sum(moved) / F.sum("p_n")).alias("early_price"))
     )
-    spine = course_mean.select(
+    newcomers = upcoming_seen.groupBy("course_name").agg(F.avg("early_price").alias("seen_price"))
+    spine = course_mean.join(newcomers, "course_name", "full").select(
         "course_name",
-        "course_price",
-        "history_dates",
+        F.coalesce("course_price", "seen_price").alias("course_price"),
+        F.coalesce("history_dates", F.lit(0)).alias("history_dates"),
         F.explode(
             F.sequence(F.lit(cutoff + dt.timedelta(days=1)), F.lit(cutoff + dt.timedelta(days=horizon_days)))
         ).alias("tee_date"),
@@ -91,11 +92,15 @@ def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> D
     with_early = (
         spine.join(profile, ["course_name", "weekday"], "left")
         .join(upcoming_seen, ["course_name", "tee_date"], "left")
-        .join(curve, ["course_name", "lead_days"], "left")
     )
     profile_price = F.coalesce(F.col("weekday_price"), F.col("course_price"))
-    adjusted = F.col("early_price") * F.coalesce(F.col("lead_factor"), F.lit(1.0))
-    forecast = F.when(F.col("early_price").isNotNull(), (adjusted + profile_price) / 2).otherwise(profile_price)
+    early = F.col("early_price")
+    is_new = F.col("history_dates") == 0
+    forecast = (
+        F.when(is_new, F.coalesce(early, "course_price"))
+        .when(early.isNotNull(), (early + profile_price) / 2)
+        .otherwise(profile_price)
+    )
     actual = sums.groupBy("course_name", "tee_date").agg(
         (F.sum("p_sum") / F.sum("p_n")).alias("actual_price")
     )
@@ -105,7 +110,8 @@ def price_forecast(obs: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> D
         "tee_date",
         F.lit(cutoff).alias("as_of_date"),
         forecast.alias("forecast_price"),
-        F.when(F.col("early_price").isNotNull(), F.lit("profile_and_lead_curve"))
+        F.when(is_new, F.lit("early_sightings"))
+        .when(early.isNotNull(), F.lit("profile_and_lead_curve"))
         .when(F.col("weekday_price").isNotNull(), F.lit("weekday_profile"))
         .otherwise(F.lit("course_mean"))
         .alias("basis"),

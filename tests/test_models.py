@@ -1,16 +1,18 @@
 """Held-out quality of the sell-out classifier and the price forecast."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from slotwatch.config import DEFAULT_SETTINGS as S
+from slotwatch.models.forecast import price_forecast
 from slotwatch.models.sellout import held_out_auc, sellout_scores, slot_examples
 from slotwatch.operators.canonical import canonicalize
 from slotwatch.plans import jobs
 from slotwatch.sources.dimensions import read_alias_map
-from slotwatch.sources.observations import read_sightings
+from slotwatch.sources.observations import OBSERVATION_SCHEMA, read_sightings
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +62,18 @@ def test_forecast_beats_course_mean(spark, sf01):
     means = {r.course_name: r.m for r in canon_hist.groupBy("course_name").agg(F.avg("avg_price").alias("m")).collect()}
     naive = [abs(means[r.course_name] - r.actual_price) / r.actual_price for r in rows if r.course_name in means]
     assert model_err <= sum(naive) / len(naive)
+
+
+def test_each_lead_day_has_its_own_factor(spark):
+    # made-up sightings: "a" halves its price by the last day, "b" has no past dates
+    def seen(course, scraped, served, price):
+        day = dt.date(2026, 2, served)
+        return course, "brand", dt.datetime(2026, 2, scraped, 9), day, "07:00", price
+
+    rows = [seen("a", 8, 10, 100.0), seen("a", 10, 10, 50.0), seen("a", 10, 12, 80.0), seen("b", 10, 11, 30.0)]
+    got = price_forecast(spark.createDataFrame(rows, OBSERVATION_SCHEMA), dt.date(2026, 2, 10)).collect()
+    found = {(r.course_name, r.tee_date.day): (r.forecast_price, r.basis) for r in got}
+    assert len(found) == len(got) == 28
+    assert found["a", 12] == ((80 * 0.75 + 75) / 2, "profile_and_lead_curve")
+    assert found["a", 13] == (75.0, "course_mean")
+    assert found["b", 11] == found["b", 20] == (30.0, "early_sightings")
