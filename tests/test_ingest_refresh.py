@@ -103,3 +103,23 @@ def test_benchmark_refresh_matches_full_recompute(spark):
     expected = R.benchmark_report_by_channel(df, AliasMap()).collect()
     assert_same_rows([tuple(r) for r in store.result().collect()], [tuple(r) for r in expected])
     assert set(store.result().columns) >= set(OBSERVATION_COLUMNS) - {"source_channel", "scrape_timestamp", "tee_time", "price"}
+
+
+def test_readers_keep_the_old_version_until_the_batch_is_recorded(spark, monkeypatch):
+    store = market_report_store(spark, shared_dir(spark, "refresh-stop-"), AliasMap())
+    first, rest = (spark.createDataFrame(part, OBSERVATION_SCHEMA) for part in (ROWS[:4], ROWS[4:]))
+    expected = R.daily_market_report(first.union(rest), AliasMap())
+    assert store.result().dtypes == expected.dtypes and store.result().count() == 0
+    store.apply(first, "b0")
+    before = store.result().collect()
+
+    def stop():
+        raise InterruptedError("stopped before the commit")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "commits", stop)
+        with pytest.raises(InterruptedError):
+            store.apply(rest, "b1", force=True)
+    assert_same_rows([tuple(r) for r in store.result().collect()], [tuple(r) for r in before])
+    store.apply(rest, "b1")
+    assert_same_rows([tuple(r) for r in store.result().collect()], [tuple(r) for r in expected.collect()])
