@@ -3,9 +3,9 @@
 Only the histogram of piece lengths decides how pieces combine. A configuration
 is a combination of lengths that fits one sequence. The linear program that
 covers the histogram with fewest configurations is solved by multiplicative
-weights: lengths still uncovered gain value, and a knapsack over the values
-finds the next configuration. The fractions are rounded down and what is left
-goes where it fits best. The plan's size depends on the sequence length alone;
+weights: lengths that lag behind gain value, and a knapsack over the values
+finds the next configurations, until every length is covered. The fractions are
+rounded down and what is left goes where it fits best. The plan's size depends on the sequence length alone;
 pieces are then numbered by length and take their places in parallel.
 
 Defined cases: null text is an empty document and holds just the end token;
@@ -32,69 +32,88 @@ from slotwatch.llm.storage import in_small_batches, read_table, stored
 from slotwatch.llm.tokens import encoder
 
 END = 0
-ROUNDS = 150
+#: The cover may hold so much more than the linear program's bound.
+GAP = 0.001
+#: Step and force of each try; the later one suits lengths that seldom fill a sequence.
+PASSES = ((0.05, 0.1), (0.02, 5.0))
 
 Configuration = tuple[int, ...]
 
 
-def best_configuration(lengths: np.ndarray, values: np.ndarray, room: int) -> Configuration:
-    """The most valuable combination of lengths that fits, by dynamic programming."""
-    best = np.zeros(room + 1)
-    last = np.zeros(room + 1, np.int64)
-    for space in range(int(lengths[0]), room + 1):
-        fits = int(np.searchsorted(lengths, space, "right"))
-        total = best[space - lengths[:fits]] + values[:fits]
-        last[space] = np.argmax(total)
-        best[space] = total[last[space]]
-    out, space = [], room
-    while space >= lengths[0]:
-        out.append(int(lengths[last[space]]))
-        space -= out[-1]
-    return tuple(sorted(out, reverse=True))
-
-
-def fractional_cover(counts: dict[int, int], room: int) -> dict[Configuration, float]:
-    """Amounts of configurations that nearly cover the histogram, by multiplicative weights."""
-    lengths = np.array(sorted(counts))
-    wanted = np.array([counts[x] for x in lengths], float)
-    place = {int(x): i for i, x in enumerate(lengths)}
-    covered = np.zeros(len(lengths))
+def best_fills(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every space the most valuable fill's value and one length in it, or 0.
+
+    ``values[x]`` is the value of length x, and 0 for lengths that may not be used.
+    """
+    best = np.zeros(len(values))
+    last = np.zeros(len(values), np.int64)
+    own = np.where(values > 0, values, -np.inf)
+    for space in range(1, len(values)):
+        total = best[space - 1 :: -1] + own[1 : space + 1]
+        at = int(total.argmax())
+        if total[at] > 0:
+            best[space], last[space] = total[at], at + 1
+    return best, last
+
+
+def fractional_cover(counts: dict[int, int], room: int, step: float, force: float) -> Counter[Configuration]:
+    """Amounts of configurations that cover the histogram, by multiplicative weights.
+
+    All lengths are covered side by side: the share to reach rises by ``step``
+    each round, and no length passes it, so that each round's configurations
+    join long pieces with the short ones they need. ``force`` is how strongly a
+    length that lags behind gains value.
+    """
+    wanted = np.zeros(room + 1)
+    wanted[list(counts)] = list(counts.values())
+    there = np.flatnonzero(wanted)[::-1]
+    covered = np.zeros(room + 1)
     amounts: Counter[Configuration] = Counter()
-    for _ in range(ROUNDS):
-        open_share = 1 - covered / wanted
-        if open_share.max() <= 1e-9:
-            break
-        values = np.where(open_share > 1e-9, lengths * np.exp(open_share - 1), 0)
-        chosen = best_configuration(lengths, values, room)
-        own = Counter(place[x] for x in chosen if open_share[place[x]] > 1e-9)
-        chosen = tuple(x for x in chosen if place[x] in own)
-        step = min((wanted[i] - covered[i]) / n for i, n in own.items())
-        amounts[chosen] += step
-        for i, n in own.items():
-            covered[i] += step * n
+
+    def short_of(goal: float, lengths: np.ndarray | list[int]) -> np.ndarray:
+        return covered[lengths] < (goal - 1e-9) * wanted[lengths]
+
+    goal = 0.0
+    while short_of(1.0, there).any():
+        share = covered[there] / wanted[there]
+        goal = min(1.0, max(goal, share.mean()) + step)
+        lagging = short_of(goal, there)
+        values = np.zeros(room + 1)
+        values[there] = np.where(lagging, there * np.exp(force * (share.min() - share)), 0)
+        last = best_fills(values)[1]
+        for length in there[lagging].tolist():
+            chosen, space = [length], room - length
+            while last[space]:
+                chosen.append(int(last[space]))
+                space -= chosen[-1]
+            own = Counter(chosen)
+            if short_of(goal, list(own)).all():
+                amount = min((goal * wanted[x] - covered[x]) / n for x, n in own.items())
+                amounts[tuple(sorted(chosen, reverse=True))] += amount
+                for x, n in own.items():
+                    covered[x] += amount * n
     return amounts
 
 
-def plan_sequences(counts: dict[int, int], room: int) -> list[tuple[Configuration, int]]:
-    """Configurations and how many sequences use each; together they hold every piece."""
-    left = Counter(counts)
-    plan: Counter[Configuration] = Counter()
-    if not counts:
-        return []
-    for chosen, amount in sorted(fractional_cover(counts, room).items(), key=lambda x: (-x[1], x[0])):
-        own = Counter(chosen)
-        times = min([int(amount + 1e-6), *(left[x] // n for x, n in own.items())])
-        if times:
-            plan[chosen] += times
-            left.subtract({x: n * times for x, n in own.items()})
-    # best fit for the rest: the fullest sequences that still have room, many at a time
-    for chosen in [c for c in plan if room - sum(c) >= min(counts)]:
-        left.update({x: n * plan[chosen] for x, n in Counter(chosen).items()})
-        del plan[chosen]
+def near_best_cover(counts: dict[int, int], room: int) -> Counter[Configuration]:
+    """A cover within ``GAP`` of the linear program's bound, or else the smallest found."""
+    lengths = np.zeros(room + 1)
+    lengths[list(counts)] = list(counts)
+    bound = sum(x * n for x, n in counts.items()) / best_fills(lengths)[0][room]
+    covers = []
+    for step, force in PASSES:
+        covers.append(fractional_cover(counts, room, step, force))
+        if covers[-1].total() <= (1 + GAP) * bound:
+            break
+    return min(covers, key=Counter.total)
+
+
+def best_fit(counts: dict[int, int], room: int) -> Counter[Configuration]:
+    """Longest first, each piece into the fullest sequence that has room, many at a time."""
     spaces: dict[int, Counter[Configuration]] = {}
     free: list[int] = []
-    for length in sorted(left, reverse=True):
-        todo = left[length]
+    for length in sorted(counts, reverse=True):
+        todo = counts[length]
         while todo:
             fitting = [s for s in free if s >= length]
             space = min(fitting, default=room)
@@ -114,9 +133,25 @@ def plan_sequences(counts: dict[int, int], room: int) -> list[tuple[Configuratio
                 heapq.heappush(free, rest)
                 spaces[rest] = Counter()
             spaces[rest][chosen + (length,) * many] += n
-    for group in spaces.values():
-        plan.update(group)
-    return sorted(plan.items())
+    return sum(spaces.values(), Counter())
+
+
+def plan_sequences(counts: dict[int, int], room: int) -> list[tuple[Configuration, int]]:
+    """Configurations and how many sequences use each; together they hold every piece."""
+    if not counts:
+        return []
+    left = Counter(counts)
+    plan: Counter[Configuration] = Counter()
+    for chosen, amount in near_best_cover(counts, room).items():
+        own = Counter(chosen)
+        times = min(int(amount + 1e-6), *(left[x] // n for x, n in own.items()))
+        # sequences that still have room are left to best fit
+        if times and room - sum(chosen) < min(counts):
+            plan[chosen] = times
+            left.subtract({x: n * times for x, n in own.items()})
+    plan.update(best_fit(left, room))
+    # where pieces are few, rounding can cost more than the cover gains
+    return sorted(min(plan, best_fit(counts, room), key=Counter.total).items())
 
 
 @dataclass(frozen=True)

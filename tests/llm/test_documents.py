@@ -139,6 +139,22 @@ def test_plans_are_no_worse_than_best_fit_needs():
     assert plan_sequences({}, 2048) == []
 
 
+def test_plans_join_long_pieces_with_short_ones():
+    rnd = random.Random(5)
+    # many lengths, short ones more often; together they can fill every sequence
+    counts = {x: 300 * rnd.randint(1, 1 + 2000 // x) for x in range(2, 513)}
+    plan = plan_sequences(counts, 512)
+    held = Counter()
+    for chosen, times in plan:
+        assert sum(chosen) <= 512
+        held.update({x: n * times for x, n in Counter(chosen).items()})
+    assert held == counts
+    assert sum(n for _, n in plan) <= 1.0002 * sum(x * n for x, n in counts.items()) / 512
+    # longest first, each where it fits best, takes 1480
+    few = plan_sequences({701: 900, 500: 500, 333: 1000, 1200: 800, 900: 700}, 2048)
+    assert sum(n for _, n in few) < 1450
+
+
 def test_search_finds_what_plain_scoring_finds():
     index = build_index([(k, prose(k, 30, "abc")) for k in range(150)] + [(900, None), (901, "lone")])
     for k in range(20):
