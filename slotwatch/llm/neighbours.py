@@ -8,7 +8,8 @@ their exact cosine.
 
 The pivots come from a bounded sample; every vector is indexed. Each task
 indexes its part of the vectors in segments and keeps the nearest found for
-each query. Queries are searched in blocks of a fixed size.
+each query. In a segment equal vectors are one entry with their smallest ids, so
+that many copies of one vector don't take the places of others. Queries are searched in blocks of a fixed size.
 
 Defined cases: vectors that are null, zero, of another length than most, or
 hold null or non-finite components take no part, nor do rows without an id;
@@ -54,6 +55,19 @@ def named_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-near, axis=1, kind="stable")[:, :NAMED]
 
 
+def distinct_vectors(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[list[list[int]], np.ndarray]:
+    """Each distinct vector with its ``most`` smallest ids; ``ids`` are in order."""
+    holders: dict[bytes, list[int]] = {}
+    firsts = []
+    for at, (i, vector) in enumerate(zip(ids.tolist(), vectors + 0.0, strict=True)):  # -0.0 equals 0.0
+        own = holders.setdefault(vector.tobytes(), [])
+        if not own:
+            firsts.append(at)
+        if len(own) < most and own[-1:] != [i]:
+            own.append(i)
+    return list(holders.values()), vectors[firsts]
+
+
 def inverted_file(names: np.ndarray, pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each pivot the vectors that name it and the rank at which they do."""
     flat = names.ravel()
@@ -116,18 +130,19 @@ def searcher(shared, k: int):
         for batch in batches:
             for start in range(0, len(batch), SEGMENT):
                 part = batch.iloc[start : start + SEGMENT].sort_values("i")
-                ids, own = part["i"].to_numpy(), matrix(part["v"])
+                holders, own = distinct_vectors(part["i"].to_numpy(), matrix(part["v"]), k + 1)
+                firsts = np.array([h[0] for h in holders])
                 sizes = np.linalg.norm(own, axis=1)
                 lists = inverted_file(named_pivots(own, pivots), len(pivots))
-                compared = max(LEAST, int(RERANKED * len(own)))
+                compared = max(LEAST, int(RERANKED * len(part)))
                 for q, query in enumerate(queries):
                     order = np.argsort(-agreement(asked[q], lists, len(own)), kind="stable")
                     at = order[: compared + 1]
-                    at = at[ids[at] != names[q]]
                     scores = (own[at] * query).sum(axis=1) / (sizes[at] * norms[q])
-                    top = np.lexsort((ids[at], -scores))
+                    top = np.lexsort((firsts[at], -scores))
                     # ids repeated among the rows must not push out other ids
-                    more = kept[q] + [(-float(scores[t]), int(ids[at[t]])) for t in top[: 4 * k]]
+                    found = [(-float(scores[t]), i) for t in top[: 4 * k + 1] for i in holders[at[t]]]
+                    more = kept[q] + [x for x in found if x[1] != names[q]]
                     best: dict[int, float] = {}
                     for score, i in sorted(more):
                         if len(best) < k:

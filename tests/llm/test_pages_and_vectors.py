@@ -107,6 +107,29 @@ def test_neighbours_match_full_search(spark, size, recall):
         assert all(r["rank"] == expected[r.query_id, r.vec_id][0] for r in found)
 
 
+def test_copies_leave_room_for_other_neighbours(spark):
+    rnd = np.random.default_rng(7)
+
+    def beside(vector, cosine):
+        own = rnd.normal(size=24)
+        own -= own @ vector * vector
+        return cosine * vector + math.sqrt(1 - cosine**2) * own / np.linalg.norm(own)
+
+    axis = np.eye(24)[0]
+    copied = beside(axis, 0.5)
+    # a third are copies of one vector; each query has five others slightly nearer than it
+    rows = {i: copied if i % 3 == 1 else beside(axis, rnd.uniform(-0.4, 0.4)) for i in range(3000)}
+    for q in range(0, 3000, 50):
+        rows[q] = beside(copied, 0.9)
+        rows.update({q + n: beside(rows[q], 0.905) for n in range(1, 6)})
+    rows = [(i, v.tolist()) for i, v in rows.items()]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = {(r.query_id, r.vec_id) for r in nearest(vectors, vectors.where("vec_id % 50 = 0")).collect()}
+    expected = {(q, i) for q, _, i, _ in plain_nearest(rows, 5)}
+    assert len(got) == len(expected)
+    assert len(got & expected) >= 0.9 * len(expected)
+
+
 def test_no_vectors_no_neighbours(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert nearest(vectors, vectors).count() == 0
