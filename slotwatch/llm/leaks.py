@@ -5,7 +5,8 @@ seldom have in common; scores are shares of what an item scores against itself.
 block-max WAND, which returns all items above a threshold and passes over
 those whose largest possible score stays below it. An item counts as leaked if
 shared runs of words cover enough of both its question and its answer (its last
-sentence).
+sentence). A question or answer shorter than a run has to stand whole, close to
+where the other one was found.
 
 Defined cases: null and empty texts and items match nothing; repeated items
 are reported each; with an empty benchmark nothing is reported. Letter case,
@@ -37,6 +38,8 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 #: start every PIECE words, so that each piece lies whole in one of them.
 PIECE = 64
 RUN = 5
+#: So many words may lie between a question and a short answer to it.
+NEAR = 12
 BLOCK = 64
 K1, B = 1.2, 0.75
 #: Items in one broadcast index; a larger benchmark is searched in several.
@@ -170,14 +173,32 @@ def search(index: Index, query: set[tuple], threshold: float) -> list[tuple[int,
                 at[i] = int(np.searchsorted(lists[i][0], target))
 
 
-def covered(item: list[str], passage: list[str]) -> np.ndarray:
-    """Which words of the item lie in a run of words that the passage shares."""
-    width = min(RUN, len(item))
-    runs = {tuple(passage[k : k + width]) for k in range(len(passage) - width + 1)}
-    out = np.zeros(len(item), bool)
-    for k in range(len(item) - width + 1):
-        if tuple(item[k : k + width]) in runs:
-            out[k : k + width] = True
+def shared_runs(part: list[str], text: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of the part, and which of the text, lie in runs that both have."""
+    width = min(RUN, len(part))
+    runs = defaultdict(list)
+    for k in range(len(text) - width + 1):
+        runs[tuple(text[k : k + width])].append(k)
+    ours, theirs = np.zeros(len(part), bool), np.zeros(len(text), bool)
+    for k in range(len(part) - width + 1):
+        for at in runs.get(tuple(part[k : k + width]), ()):
+            ours[k : k + width] = True
+            theirs[at : at + width] = True
+    return ours, theirs
+
+
+def covered(item: Item, text: list[str]) -> np.ndarray:
+    """Which words of the item the text shares."""
+    out = shared_runs(item.words, text)[0]
+    question, answer = slice(0, item.answer_at), slice(item.answer_at, len(item.words))
+    for part, other in ((question, answer), (answer, question)):
+        if 0 < len(item.words[part]) < RUN and item.words[other]:
+            found = shared_runs(item.words[other], text)[1]
+            close = np.zeros(len(text), bool)
+            for at in np.flatnonzero(found):
+                close[max(0, at - NEAR - RUN) : at + NEAR + RUN] = True
+            beside = [w if c else None for w, c in zip(text, close & ~found, strict=True)]
+            out[part] |= shared_runs(item.words[part], beside)[0]
     return out
 
 
@@ -194,9 +215,10 @@ def leaks_in(text: str | None, index: Index, threshold: float, min_overlap: floa
     score: dict[int, float] = {}
     for k in np.flatnonzero(sums[ends] - sums[starts] >= threshold - 1e-9):
         passage = own[starts[k] : ends[k]]
+        around = own[max(0, starts[k] - NEAR - RUN) : ends[k] + NEAR + RUN]
         for piece, share in search(index, set(terms(passage)), threshold):
             i = index.owner[piece]
-            more = covered(index.items[i].words, passage)
+            more = covered(index.items[i], around)
             cover[i] = cover[i] | more if i in cover else more
             score[i] = max(score.get(i, 0.0), share)
     out = []

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from slotwatch.llm import repeats
 from slotwatch.llm.language import identify_languages, learn_languages
-from slotwatch.llm.leaks import build_index, find_leaks, search, terms, words
+from slotwatch.llm.leaks import build_index, find_leaks, leaks_in, search, terms, words
 from slotwatch.llm.lines import drop_repeated_lines
 from slotwatch.llm.packing import pack_documents, plan_sequences
 from slotwatch.llm.repeats import drop_repeated_passages
@@ -185,6 +185,20 @@ def test_leaks_need_question_and_answer(spark, nothing):
     assert find_leaks(nothing, items).count() == 0
 
 
+def test_short_answers_count_close_to_their_question():
+    question = prose(30, 20)
+    index = build_index([(1, f"{question}? Paris."), (2, f"Who? {prose(31, 20)}.")])
+    texts = {
+        f"{prose(32, 90)} {question}? Answer: Paris. {prose(33, 90)}": [1],
+        f"{question}? It is, as many people know, Paris.": [1],
+        f"{question}? {prose(34, 60)} Paris": [],
+        f"{question}? {prose(34, 60)}": [],
+        f"Paris {prose(35, 60)}": [],
+        f"Who? Well: {prose(31, 20)}.": [2],
+    }
+    assert {t: [x[0] for x in leaks_in(t, index, 0.4, 0.5)] for t in texts} == texts
+
+
 def test_languages_and_mixtures(spark, nothing):
     letters = {"aa": "abcdefg", "bb": "hijklmn", "cc": "opqrstu"}
     known = [(k, prose(k, 80, s), lang) for k, (lang, s) in enumerate(list(letters.items()) * 20)]
