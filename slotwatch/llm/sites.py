@@ -4,8 +4,10 @@ Rules allow or block a host with its subdomains, below a path. Pages that no
 rule covers are judged by their host: trust spreads from hosts that rules mostly
 allow along links to the hosts they link to; distrust spreads from hosts that
 rules mostly block against the direction of links, to hosts that link to them.
-Both are personalised PageRanks over distinct host links. A host with more
-distrust than trust, and more than a threshold, is blocked.
+Both are personalised PageRanks over distinct host links. They are judged as
+shares of the PageRank that the same links carry when every host is a seed, since
+the scores themselves shrink with the number of links. A host with a larger
+share of distrust than of trust, and more than a threshold, is blocked.
 
 Everything is DataFrame operations; nothing but the rules' own table has to be
 small.
@@ -31,7 +33,10 @@ LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
 @dataclass(frozen=True)
 class Spreading:
-    """``follow`` is the share passed on along links in each of ``rounds`` steps."""
+    """``follow`` is the share passed on along links in each of ``rounds`` steps.
+
+    ``threshold`` is the least share of distrust for which a host is blocked.
+    """
 
     follow: float = 0.85
     rounds: int = 8
@@ -71,20 +76,44 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame, how: Spreading) -> DataFrame:
-    """Trust and distrust of hosts, as rows (kind, host, score), from seeds (kind, host)."""
+    """Trust and distrust of hosts, as rows (kind, host, score, share), from seeds (kind, host).
+
+    ``share`` is the score's part of what the host would have if all hosts were
+    seeds, without what a host that is no seed would then give itself.
+    """
     steps = links.select(F.lit(ALLOW).alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"))
     back = links.select(F.lit(BLOCK).alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"))
     steps = steps.union(back)
     ways = steps.groupBy("kind", "host").agg(F.count("*").alias("ways"))
     steps = stored(steps.join(ways, ["kind", "host"]), "host-steps")
-    start = seeds.select("kind", "host", F.lit(1 - how.follow).alias("score"))
-    scores = start
+    own = F.lit(1 - how.follow)
+    linked = links.select(F.explode(F.array("source", "target")).alias("host"))
+    hosts = linked.union(seeds.select("host")).distinct().join(seeds.withColumnRenamed("kind", "seed"), "host", "left")
+    start = hosts.select(F.explode(F.array(F.lit(ALLOW), F.lit(BLOCK))).alias("kind"), "host", "seed")
+    start = stored(
+        start.select(
+            "kind",
+            "host",
+            F.when(F.col("seed") == F.col("kind"), own).otherwise(0.0).alias("score"),
+            own.alias("most"),
+            F.when(F.col("seed").isNull(), own).otherwise(0.0).alias("unknown"),
+        ),
+        "host-starts",
+    )
+    first = start.select("kind", "host", "score", "most")
+    scores = first
     for _ in range(how.rounds):
         passed = steps.join(scores, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (how.follow * F.col("score") / F.col("ways")).alias("score")
+            "kind",
+            F.col("to").alias("host"),
+            *[(how.follow * F.col(c) / F.col("ways")).alias(c) for c in ("score", "most")],
         )
-        scores = stored(start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
-    return scores
+        sums = [F.sum(c).alias(c) for c in ("score", "most")]
+        scores = stored(first.union(passed).groupBy("kind", "host").agg(*sums), "host-scores")
+    known = F.greatest(F.col("most") - F.col("unknown"), "score")
+    share = F.when(F.col("score") > 0, F.col("score") / known).otherwise(0.0)
+    unknown = start.select("kind", "host", "unknown")
+    return scores.join(unknown, ["kind", "host"]).select("kind", "host", "score", share.alias("share"))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, how: Spreading = Spreading()) -> DataFrame:
@@ -116,10 +145,19 @@ def judge_pages(pages: DataFrame, rules: DataFrame, how: Spreading = Spreading()
     kind = F.when(F.col(ALLOW) > 0.5, ALLOW).when(F.col(BLOCK) > 0.5, BLOCK)
     seeds = stored(judged.select(kind.alias("kind"), "host").where("kind is not null"), "host-seeds")
     scores = spread(host_links(placed.where("host <> ''")), seeds, how)
-    total = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
-    hosts = scores.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
+    total = lambda kind, column: F.sum(F.when(F.col("kind") == kind, F.col(column)).otherwise(0.0))
+    bad = (F.col("bad") > F.col("good")) & (F.col("bad") >= how.threshold)
+    hosts = (
+        scores.groupBy("host")
+        .agg(
+            total(ALLOW, "score").alias("trust"),
+            total(BLOCK, "score").alias("distrust"),
+            total(ALLOW, "share").alias("good"),
+            total(BLOCK, "share").alias("bad"),
+        )
+        .select("host", "trust", "distrust", bad.alias("_bad"))
+    )
 
-    bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= how.threshold)
     return (
         ruled.join(hosts, "host", "left")
         .fillna(0.0, ["trust", "distrust"])
@@ -128,7 +166,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, how: Spreading = Spreading()
             "host",
             "path",
             F.col("_rule.rule").alias("rule"),
-            F.coalesce("_rule.verdict", F.when(bad, BLOCK).otherwise(ALLOW)).alias("verdict"),
+            F.coalesce("_rule.verdict", F.when(F.col("_bad"), BLOCK).otherwise(ALLOW)).alias("verdict"),
             "trust",
             "distrust",
         )

@@ -48,6 +48,17 @@ def test_pages_follow_rules_then_links(spark):
     assert standing["fan.io"][1] > 0.05 and standing["notgood.org"] == (0, 0)
 
 
+def test_hosts_that_link_to_a_blocked_one_are_blocked_however_many(spark):
+    rules = spark.createDataFrame([("spam.biz", "/", "block"), ("good.org", "/", "allow")], RULES)
+    link = "<a href='http://%s/'>x</a>"
+    pages = [(k, f"http://fan{k}.io/", link % "spam.biz", None) for k in range(40)]
+    pages += [(100 + k, f"http://reader{k}.io/", link % "good.org", None) for k in range(40)]
+    pages += [(200, "http://spam.biz/", None, None), (201, "http://good.org/", link % "liked.io", None)]
+    pages += [(202, "http://liked.io/", None, None)]
+    got = judge_pages(spark.createDataFrame(pages, PAGES), rules).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {*range(40), 200}
+
+
 def test_pages_without_rules_or_rows(spark):
     pages = spark.createDataFrame([(1, "http://a.io/", None, None)], PAGES)
     no_rules = spark.createDataFrame([], RULES)
