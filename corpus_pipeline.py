@@ -14,17 +14,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.language import UNDETERMINED, identify_languages, learn_languages
+from slotwatch.llm.language import UNDETERMINED, has_letter, identify_languages, learn_languages
 from slotwatch.llm.leaks import find_leaks
 from slotwatch.llm.lines import drop_repeated_lines
 from slotwatch.llm.packing import pack_documents
 from slotwatch.llm.similar import near_duplicates
-from slotwatch.llm.storage import read_table, stored
+from slotwatch.llm.storage import in_small_batches, read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null, empty or letterless texts."""
-    judged = identify_languages(docs, learn_languages(docs))
+    """Drop documents in which no language can be recognised: null, empty or letterless texts.
+
+    Where no document names its language there is nothing to compare with, and
+    every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return in_small_batches(docs).where(has_letter(F.col("text")))
+    judged = identify_languages(docs, model)
     return judged.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwatch.llm.storage import in_small_batches, read_table
@@ -163,6 +163,14 @@ def proportions(texts: list[str], model: LanguageModel) -> np.ndarray:
     return chosen
 
 
+def has_letter(text: Column) -> Column:
+    @F.pandas_udf("boolean")
+    def look(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+
+    return look(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add lang_pred, score (its proportion) and languages (the set, largest first)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -3,11 +3,13 @@
 import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -242,3 +244,10 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path)
     assert ids[2] - ids[3] == {4}
     packed = corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == ids[3]
+
+
+def test_documents_stay_where_no_language_is_named(spark, docs):
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unnamed, "")
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(r[0] for r in rows() if r[1] and re.search("[A-Za-z]", r[1]))
