@@ -18,7 +18,7 @@ from slotwatch.llm.language import UNDETERMINED, has_letter, identify_languages,
 from slotwatch.llm.leaks import find_leaks
 from slotwatch.llm.lines import drop_repeated_lines
 from slotwatch.llm.packing import pack_documents
-from slotwatch.llm.similar import near_duplicates
+from slotwatch.llm.similar import one_of_each
 from slotwatch.llm.storage import in_small_batches, read_table, stored
 
 
@@ -45,13 +45,10 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id.
 
-    Rows that share an id stand for one document: one row of each id stays.
+    Rows that share an id but hold different texts are judged each by its text.
     Documents without an id can't be named as part of a group and stay.
     """
-    groups = near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    return one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -172,10 +172,13 @@ def verified(pairs: DataFrame, sets: DataFrame, classes: Broadcast) -> DataFrame
     return dealt.mapInPandas(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, n_shingles and component_id, the smallest id it is linked to."""
+def components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per document: i (its id), h (its text's hash), n, component_id and root.
+
+    ``root`` names the component also where ids repeat; it is null for empty sets.
+    """
     spark = in_small_batches(docs).sparkSession
-    rows = docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("t"))
+    rows = docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("t"), F.xxhash64(text_col).alias("h"))
     classes = spark.sparkContext.broadcast(frequency_classes(shingle_counts(rows.select("t"))))
 
     def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,22 +202,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for i, text in zip(batch["i"], batch["t"], strict=True):
+            for i, h, text in zip(batch["i"], batch["h"], batch["t"], strict=True):
                 own = shingles(text)
                 if not len(own):
-                    out.append((i, 0, None, None, None))
+                    out.append((i, h, 0, None, None, None))
                     continue
                 first = leading(in_order(own, classes.value))
                 first = first[in_filter(meeting.value, first)]
                 some = len(first) > 0
-                out.append((i, len(own), node_of(own), first.view(np.int64), text if some else None))
-            yield pd.DataFrame(out, columns=["i", "n", "node", "tokens", "text"]).astype(
+                out.append((i, h, len(own), node_of(own), first.view(np.int64), text if some else None))
+            yield pd.DataFrame(out, columns=["i", "h", "n", "node", "tokens", "text"]).astype(
                 {"i": "Int64", "node": "Int64"}
             )
 
     described = stored(
         rows.withColumn("i", F.col("i").cast("long")).mapInPandas(
-            describe, "i long, n long, node long, tokens array<long>, text string"
+            describe, "i long, h long, n long, node long, tokens array<long>, text string"
         ),
         "shingle-sets",
     )
@@ -250,14 +253,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = described.groupBy("node").agg(F.min("i").alias("first")).where("node is not null")
     nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = nodes.join(least, "root").select("node", "component_id")
+    named = nodes.join(least, "root").select("node", "component_id", "root")
     return described.join(named, "node", "left").select(
-        F.col("i").alias(id_col),
-        F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "i").alias("component_id"),
+        "i", "h", "n", F.coalesce("component_id", "i").alias("component_id"), "root"
     )
 
 
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: id, n_shingles and component_id, the smallest id it is linked to."""
+    return components(docs, id_col, text_col).select(
+        F.col("i").alias(id_col), F.col("n").alias("n_shingles"), "component_id"
+    )
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Of each component the document with the smallest id, and of its texts one.
+
+    Rows without an id stay. Rows with equal ids and texts are copies.
+    """
+    found = components(docs, id_col, text_col).where("i is not null")
+    # an empty set is a component by itself
+    alone = F.when(F.col("root").isNull(), F.struct("i", "h"))
+    first = found.groupBy("root", alone.alias("alone")).agg(F.min(F.struct("i", "h")).alias("kept"))
+    first = first.select(F.col("kept.i").alias(id_col), F.col("kept.h").alias("_text"))
+    keys = [id_col, "_text"]
+    kept = docs.withColumn("_text", F.xxhash64(text_col)).join(first, keys, "left_semi").dropDuplicates(keys)
+    return kept.select(docs.columns).union(docs.where(F.col(id_col).isNull()))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and the component of near duplicates it is in."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -251,3 +251,11 @@ def test_documents_stay_where_no_language_is_named(spark, docs):
     kept = corpus_pipeline.keep_known_languages(spark, unnamed, "")
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter(r[0] for r in rows() if r[1] and re.search("[A-Za-z]", r[1]))
+
+
+def test_different_texts_of_one_id_stay(spark):
+    first, second = prose(60, 80), prose(61, 80)
+    texts = [(1, first), (1, second), (1, first), (2, second + " more"), (3, prose(62, 80)), (3, ""), (3, None), (None, first)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts], COLUMNS)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([*texts[:2], *texts[4:]])
