@@ -45,6 +45,8 @@ class MarketSettings:
     # calendar month shown on the dashboard
     calendar_year: int = 2026
     calendar_month: int = 3
+    # service date whose tee times a click on the calendar shows
+    tile_date: dt.date = dt.date(2026, 3, 14)
     # course exported by the audit extract
     audit_course: str = "marrowby_golf_club_east"
     # training / scoring split of the sell-out model

@@ -191,6 +191,15 @@ def price_position(
     )
 
 
+def position_severity(flag: Column | str) -> Column:
+    """1 for the lowest price position to 5 for the highest, 0 for any other text or null."""
+    out = F.lit(0)
+    order = (LOWEST_IN_MARKET, BELOW_AVERAGE, MARKET_AVERAGE, ABOVE_AVERAGE, HIGHEST_IN_MARKET)
+    for severity, name in enumerate(order, start=1):
+        out = F.when(col_of(flag) == name, severity).otherwise(out)
+    return out
+
+
 def demand_pressure(occupancy_pct: Column | str, high_at: float = 90.0, medium_at: float = 60.0) -> Column:
     o = col_of(occupancy_pct)
     return (

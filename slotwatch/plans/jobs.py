@@ -21,14 +21,17 @@ from slotwatch.operators import benchmark_views as BV
 from slotwatch.operators import canonical as CN
 from slotwatch.operators import daily_views as DV
 from slotwatch.operators import history as H
+from slotwatch.operators import intervals as IV
 from slotwatch.operators import lifecycle as L
+from slotwatch.operators import peers as PE
 from slotwatch.operators import quality as Q
 from slotwatch.operators import scrapes as SC
 from slotwatch.operators import summary as S
 from slotwatch.operators.canonical import canonicalize
+from slotwatch.operators.clean import store_clean_sightings
 from slotwatch.plans import reports as R
 from slotwatch.sources.dimensions import read_alias_map, read_channels, read_roster
-from slotwatch.session import checkpoint_root
+from slotwatch.session import checkpoint_root, scratch_path
 from slotwatch.sources.ingest import ingest_observations as _ingest
 from slotwatch.sources.observations import read_sightings, table_path
 
@@ -134,6 +137,11 @@ def channel_availability(
     return _availability(spark, base_dir, settings, tee_date, course)[0]
 
 
+def tile_availability(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The monitored course's tee times on one service date, on every channel."""
+    return channel_availability(spark, base_dir, settings, settings.tile_date, settings.monitored_course)
+
+
 def channel_availability_summary(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     avail, channels = _availability(spark, base_dir, settings)
     return AV.availability_summary(avail, channels.preferred)
@@ -297,6 +305,50 @@ def competitor_matrix(spark: SparkSession, base_dir: str, settings: MarketSettin
     return BV.competitor_matrix(S.benchmark_daily_summary(slots), roster.courses, settings.monitored_course)
 
 
+def benchmark_standings(
+    spark: SparkSession,
+    base_dir: str,
+    settings: MarketSettings = DEFAULT_SETTINGS,
+    channel: str | None = None,
+    as_of_range: tuple[dt.date, dt.date] | None = None,
+    service_range: tuple[dt.date, dt.date] | None = None,
+) -> DataFrame:
+    """Every course's rank from both ends; for one channel choice and within date ranges if given.
+
+    Snapshot days before the range still count as the previous price.
+    """
+    bench = benchmark_report_by_channel(spark, base_dir, settings)
+    if channel is not None:
+        bench = bench.filter(F.col("channel_choice") == F.lit(channel))
+    if service_range is not None:
+        bench = bench.filter(F.col("tee_date").between(*map(F.lit, service_range)))
+    standings = PE.benchmark_standings(bench)
+    if as_of_range is not None:
+        standings = standings.filter(F.col("as_of_date").between(*map(F.lit, as_of_range)))
+    return standings
+
+
+def peer_courses(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return PE.peer_courses(preferred_channel_all_courses(spark, base_dir, settings))
+
+
+def price_gap_stretches(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return PE.price_gap_stretches(preferred_channel_all_courses(spark, base_dir, settings))
+
+
+# --- histories ------------------------------------------------------------------
+
+
+def listing_intervals(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return IV.listing_intervals(canonicalize(obs, aliases))
+
+
+def booking_pace(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    obs, aliases = _inputs(spark, base_dir, settings)
+    return IV.booking_pace(canonicalize(obs, aliases))
+
+
 # --- names, quality and scrape views -----------------------------------------
 
 
@@ -372,6 +424,13 @@ def ingest_observations(spark: SparkSession, base_dir: str, settings: MarketSett
     )
 
 
+def clean_sightings(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store the clean observation table in a new folder, with the rows left out of it beside it."""
+    obs, aliases = _inputs(spark, base_dir, settings)
+    root = scratch_path(spark, "clean-sightings")
+    return store_clean_sightings(obs, aliases, f"{root}/sightings", f"{root}/rejected")
+
+
 # --- models ----------------------------------------------------------------------
 
 
