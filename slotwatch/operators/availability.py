@@ -24,10 +24,9 @@ from slotwatch.operators.lifecycle import DAY_KEY, SLOT_KEY, drop_null_keys, slo
 PIVOT_KEY = ["course_name", "tee_date", "tee_time"]
 
 
-def channel_slot_status(obs: DataFrame) -> DataFrame:
+def channel_slot_status(slots: DataFrame) -> DataFrame:
     """Per-channel slot rows with lifecycle status and current price,
     clustered by (course, service date) for the pivot that follows."""
-    slots = slots_with_current_price(drop_null_keys(obs, DAY_KEY))
     slots = slots.repartition("course_name", "tee_date")
     day = Window.partitionBy(*DAY_KEY)
     return slots.select(
@@ -46,7 +45,12 @@ def channel_availability(obs: DataFrame, channels: tuple[str, ...], preferred: s
     """One row per (course, service date, tee time) seen on any channel:
     each listed channel's current price and status, the overall status and
     the row's position by tee time within its course and date."""
-    status = channel_slot_status(obs)
+    return availability_of_slots(slots_with_current_price(drop_null_keys(obs, DAY_KEY)), channels, preferred)
+
+
+def availability_of_slots(slots: DataFrame, channels: tuple[str, ...], preferred: str) -> DataFrame:
+    """The same from each slot's first and last sighting and current price."""
+    status = channel_slot_status(slots)
     aggs = []
     # statuses travel through the pivot as small integer codes, so the
     # aggregate buffers stay fixed-width (hash aggregation)

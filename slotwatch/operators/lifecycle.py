@@ -99,26 +99,19 @@ def slots_with_current_price(obs: DataFrame) -> DataFrame:
     )
 
 
-def _slot_rollup(obs: DataFrame) -> DataFrame:
-    """Per slot: first/last sighting, distinct scrapes, sightings and price
-    summary.
-
-    Sightings are hash-partitioned by slot once; the (slot, scrape) and slot
-    aggregates then run in the same tasks, so the exact distinct scrape count
-    costs no second exchange. A slot has at most one row per scrape plus rare
-    repeats, so no partition grows with a course's share of the data.
-    """
-    per_scrape = (
-        obs.repartition(*SLOT_KEY)
-        .groupBy(*SLOT_KEY, "scrape_timestamp")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.sum("price").alias("_p_sum"),
-            F.count("price").alias("_p_n"),
-            F.min("price").alias("_p_min"),
-            F.max("price").alias("_p_max"),
-        )
+def scrape_rows(obs: DataFrame) -> DataFrame:
+    """Per (slot, scrape): number of sightings and a summary of their prices."""
+    return obs.groupBy(*SLOT_KEY, "scrape_timestamp").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("price").alias("_p_sum"),
+        F.count("price").alias("_p_n"),
+        F.min("price").alias("_p_min"),
+        F.max("price").alias("_p_max"),
     )
+
+
+def slots_from_scrapes(per_scrape: DataFrame) -> DataFrame:
+    """Per slot: first/last sighting, distinct scrapes, sightings and price summary."""
     return per_scrape.groupBy(*SLOT_KEY).agg(
         F.min("scrape_timestamp").alias("first_seen_at"),
         F.max("scrape_timestamp").alias("last_seen_at"),
@@ -130,6 +123,17 @@ def _slot_rollup(obs: DataFrame) -> DataFrame:
     )
 
 
+def _slot_rollup(obs: DataFrame) -> DataFrame:
+    """Slots with their exact number of distinct scrapes.
+
+    Sightings are hash-partitioned by slot once; the (slot, scrape) and slot
+    aggregates then run in the same tasks, so the exact distinct scrape count
+    costs no second exchange. A slot has at most one row per scrape plus rare
+    repeats, so no partition grows with a course's share of the data.
+    """
+    return slots_from_scrapes(scrape_rows(obs.repartition(*SLOT_KEY)))
+
+
 def slot_lifecycle(obs: DataFrame) -> DataFrame:
     """One row per slot, null key values forming their own groups: first and
     last sighting, number of distinct scrapes, price summary and whole
@@ -149,7 +153,11 @@ def slot_lifecycle(obs: DataFrame) -> DataFrame:
 def slot_lifecycle_counts(obs: DataFrame) -> DataFrame:
     """Slot lifecycle with the number of sightings (repeats included)
     instead of minutes on the market, as kept by the streaming job."""
-    return _slot_rollup(obs).select(
+    return lifecycle_counts(_slot_rollup(obs))
+
+
+def lifecycle_counts(slots: DataFrame) -> DataFrame:
+    return slots.select(
         *SLOT_KEY,
         "first_seen_at",
         "last_seen_at",
@@ -177,12 +185,15 @@ def day_bounds(obs: DataFrame) -> DataFrame:
     )
 
 
-def _slots_with_day_max(obs: DataFrame, slot_key: list[str], day_key: list[str], *aggs: Column) -> DataFrame:
-    slots = obs.groupBy(*slot_key).agg(
+def _slots(obs: DataFrame, slot_key: list[str], *aggs: Column) -> DataFrame:
+    return obs.groupBy(*slot_key).agg(
         F.min("scrape_timestamp").alias("first_seen_at"),
         F.max("scrape_timestamp").alias("last_seen_at"),
         *aggs,
     )
+
+
+def _with_day_max(slots: DataFrame, day_key: list[str]) -> DataFrame:
     day = Window.partitionBy(*day_key)
     return slots.withColumn("last_scrape_of_day", F.max("last_seen_at").over(day))
 
@@ -196,13 +207,12 @@ def occupancy_labeled(obs: DataFrame) -> DataFrame:
     dropped (null tee_time is one slot).
     """
     base = drop_null_keys(obs, DAY_KEY)
-    slots = _slots_with_day_max(
-        base,
-        SLOT_KEY,
-        DAY_KEY,
-        *_price_aggs(),
-    )
-    return slots.select(
+    return label_occupancy(_slots(base, SLOT_KEY, *_price_aggs()))
+
+
+def label_occupancy(slots: DataFrame) -> DataFrame:
+    """Occupancy of slot rows that hold all slots of their (course, channel, service date)."""
+    return _with_day_max(slots, DAY_KEY).select(
         *SLOT_KEY,
         "first_seen_at",
         "last_seen_at",
@@ -243,10 +253,12 @@ def benchmark_slot_occupancy(obs: DataFrame) -> DataFrame:
     last scrape of its own (course, channel, as-of day, service date).
     """
     base = drop_null_keys(with_as_of_date(obs), ASOF_DAY_KEY)
-    slots = _slots_with_day_max(
-        base, ASOF_SLOT_KEY, ASOF_DAY_KEY, F.avg("price").alias("avg_slot_price")
-    )
-    return slots.select(
+    return flag_occupancy_by_day(_slots(base, ASOF_SLOT_KEY, F.avg("price").alias("avg_slot_price")))
+
+
+def flag_occupancy_by_day(slots: DataFrame) -> DataFrame:
+    """The same from slot rows by snapshot day."""
+    return _with_day_max(slots, ASOF_DAY_KEY).select(
         *ASOF_SLOT_KEY,
         "first_seen_at",
         "last_seen_at",

@@ -148,7 +148,11 @@ def benchmark_market_summary(daily: DataFrame, extra_keys: tuple[str, ...] = ())
 
 def benchmark_report(slot_rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Each course's blended daily benchmark with its market range."""
-    daily = benchmark_daily_summary(slot_rows, extra_keys)
+    return benchmark_with_market(benchmark_daily_summary(slot_rows, extra_keys), extra_keys)
+
+
+def benchmark_with_market(daily: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add the market range to daily rows that hold all courses of their days."""
     market = Window.partitionBy(*extra_keys, "as_of_date", "tee_date")
     return daily.select(
         *extra_keys,

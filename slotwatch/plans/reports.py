@@ -87,11 +87,12 @@ def benchmark_report_by_channel(obs: DataFrame, aliases: AliasMap) -> DataFrame:
     channel), so they are computed once and only the slot rows, not the
     sightings, are doubled, one copy for 'ALL' and one for their own channel.
     """
-    slots = benchmark_slots(obs, aliases)
-    fanned = slots.withColumn(
-        "channel_choice", F.explode(F.array(F.lit("ALL"), F.col("source_channel")))
-    )
-    return S.benchmark_report(fanned, extra_keys=("channel_choice",))
+    return S.benchmark_report(for_each_choice(benchmark_slots(obs, aliases)), extra_keys=("channel_choice",))
+
+
+def for_each_choice(slots: DataFrame) -> DataFrame:
+    """Slot rows once for all channels together and once for their own."""
+    return slots.withColumn("channel_choice", F.explode(F.array(F.lit("ALL"), F.col("source_channel"))))
 
 
 def benchmark_daily_summary(obs: DataFrame, aliases: AliasMap) -> DataFrame:

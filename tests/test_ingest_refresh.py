@@ -83,6 +83,7 @@ def test_refresh_matches_full_recompute_with_late_rows(spark):
     df = spark.createDataFrame(ROWS, OBSERVATION_SCHEMA)
     settings = MarketSettings(service_start=dt.date(2026, 2, 3))
     store = market_report_store(spark, shared_dir(spark, "refresh-"), AliasMap(), settings)
+    store.most_parts = 1  # merge the state's parts at once
     # the late row of t(1) arrives after the t(4) row
     order = [[0, 3, 5], [7, 1], [2, 4, 6, 8]]
     for i, idx in enumerate(order):
@@ -113,13 +114,13 @@ def test_readers_keep_the_old_version_until_the_batch_is_recorded(spark, monkeyp
     store.apply(first, "b0")
     before = store.result().collect()
 
-    def stop():
+    def stop(snapshot):
         raise InterruptedError("stopped before the commit")
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(store, "commits", stop)
+        stopped.setattr(store.store, "commit", stop)
         with pytest.raises(InterruptedError):
-            store.apply(rest, "b1", force=True)
+            store.apply(rest, "b1")
     assert_same_rows([tuple(r) for r in store.result().collect()], [tuple(r) for r in before])
     store.apply(rest, "b1")
     assert_same_rows([tuple(r) for r in store.result().collect()], [tuple(r) for r in expected.collect()])
