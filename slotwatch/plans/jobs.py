@@ -30,10 +30,12 @@ from slotwatch.operators import summary as S
 from slotwatch.operators.canonical import canonicalize
 from slotwatch.operators.clean import store_clean_sightings
 from slotwatch.plans import reports as R
+from slotwatch.plans.publish import contents, publish
 from slotwatch.sources.dimensions import read_alias_map, read_channels, read_roster
 from slotwatch.session import checkpoint_root, scratch_path
 from slotwatch.sources.ingest import ingest_observations as _ingest
 from slotwatch.sources.observations import read_sightings, table_path
+from slotwatch.sources.snapshots import SnapshotStore
 
 
 def _inputs(spark: SparkSession, base_dir: str, settings: MarketSettings):
@@ -431,6 +433,23 @@ def clean_sightings(spark: SparkSession, base_dir: str, settings: MarketSettings
     return store_clean_sightings(obs, aliases, f"{root}/sightings", f"{root}/rejected")
 
 
+def publish_reports(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store the reports behind the dashboard, each service date in display order; returns what is stored.
+
+    They lie below the session's shared checkpoint root, in a folder of their own
+    for each input, so that running again replaces them.
+    """
+    reports = {
+        "daily_market_report": (daily_market_report, ("course_name",)),
+        "benchmark_report_by_channel": (benchmark_report_by_channel, ("channel_choice", "as_of_date", "avg_price")),
+        "channel_availability": (channel_availability, ("course_name", "tee_time")),
+        "price_history": (price_history, ("course_name",)),
+    }
+    store = SnapshotStore(spark, f"{checkpoint_root(spark)}/published-{crc32(base_dir.encode()):08x}")
+    rows = {name: (job(spark, base_dir, settings), order) for name, (job, order) in reports.items()}
+    return contents(publish(store, rows))
+
+
 # --- models ----------------------------------------------------------------------
 
 
@@ -446,6 +465,15 @@ def sellout_classifier(spark: SparkSession, base_dir: str, settings: MarketSetti
     return scores
 
 
+def price_recommendation(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The price with the highest expected fee for every slot of the scored service dates."""
+    from slotwatch.models.pricing import priced_slots, price_recommendation as advise
+
+    obs, aliases = _inputs(spark, base_dir, settings)
+    slots = priced_slots(canonicalize(obs, aliases), settings.service_start)
+    return advise(slots, settings.model_train_range, settings.model_score_from)
+
+
 def market_price_forecast(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily price forecast per course for the two weeks after the cutoff."""
     from slotwatch.models.forecast import price_forecast

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slotwatch.config import DEFAULT_SETTINGS as S
 from slotwatch.models.forecast import price_forecast
+from slotwatch.models.pricing import price_recommendation, priced_slots
 from slotwatch.models.sellout import held_out_auc, sellout_scores, slot_examples
 from slotwatch.operators.canonical import canonicalize
 from slotwatch.plans import jobs
@@ -77,3 +78,33 @@ def test_each_lead_day_has_its_own_factor(spark):
     assert found["a", 12] == ((80 * 0.75 + 75) / 2, "profile_and_lead_curve")
     assert found["a", 13] == (75.0, "course_mean")
     assert found["b", 11] == found["b", 20] == (30.0, "early_sightings")
+
+
+def test_price_recommendation_laws_and_quality(spark, sf01):
+    obs = canonicalize(read_sightings(spark, sf01), read_alias_map(spark, sf01))
+    slots = priced_slots(obs, S.service_start)
+    keys = ["course_name", "source_channel", "tee_date", "tee_time"]
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    advised = price_recommendation(slots, S.model_train_range, S.model_score_from)
+    rows = advised.alias("a").join(slots.alias("s"), same).select("a.*", "s.sold").collect()
+    assert len(rows) == slots.where(F.col("tee_date") >= F.lit(S.model_score_from)).count()
+    for r in rows:
+        assert 0 <= r.sell_chance <= 1 and 0 <= r.best_chance <= 1
+        assert 0.8 * r.first_price - 1e-9 <= r.best_price <= 1.2 * r.first_price + 1e-9
+        assert r.best_price * r.best_chance >= r.first_price * r.sell_chance
+        assert (r.best_price - r.first_price) * (r.best_chance - r.sell_chance) <= 0
+    higher = [r.sold for r in rows if r.best_price > r.first_price]
+    lower = [r.sold for r in rows if r.best_price < r.first_price]
+    assert min(len(higher), len(lower)) >= 0.05 * len(rows)
+    assert sum(higher) / len(higher) >= sum(lower) / len(lower) + 0.10
+
+
+def test_first_price_is_the_highest_of_the_first_scrape(spark):
+    # made-up sightings: a later price and an unpriced copy don't count
+    at = lambda h: dt.datetime(2026, 3, 1, h)
+    day = dt.date(2026, 3, 10)
+    rows = [("a", "brand", at(1), day, "07:00", p) for p in (50.0, 55.0, None)]
+    rows += [("a", "brand", at(2), day, "07:00", 90.0), ("a", "brand", at(1), day, "08:00", None)]
+    rows += [("a", "brand", at(3), day, "08:00", 60.0), ("a", "brand", None, day, "09:00", 60.0)]
+    [slot] = priced_slots(spark.createDataFrame(rows, OBSERVATION_SCHEMA), None).collect()
+    assert (slot.tee_time, slot.first_price, slot.sold, slot.lead_days) == ("07:00", 55.0, 1.0, 9.0)
