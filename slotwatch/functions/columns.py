@@ -266,8 +266,31 @@ def format_price(x: Column | str) -> Column:
 
 
 def course_label(name: Column | str) -> Column:
-    """Display label: underscores to spaces, title case."""
-    return F.initcap(F.regexp_replace(col_of(name), "_", " "))
+    """Display label: underscores as spaces, each run of letters with its first in
+    upper case; ``marrowby_g.c.`` as ``Marrowby G.C.``."""
+    runs = F.regexp_extract_all(F.regexp_replace(col_of(name), "_", " "), F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    return F.array_join(F.transform(runs, lambda r: F.concat(F.upper(F.left(r, F.lit(1))), F.lower(F.substr(r, F.lit(2))))), "")
+
+
+def whole(x: Column | str) -> Column:
+    """A number rounded to a whole one, as text; null for null."""
+    return F.round(exact(x), 0).cast("decimal(38,0)").cast("string")
+
+
+def format_gap(x: Column | str) -> Column:
+    """``-3.2%`` or ``+0.0%``; null for null."""
+    rounded = F.round(exact(x), 1).cast("decimal(38,1)")
+    return F.concat(F.when(rounded >= 0, "+").otherwise(""), rounded.cast("string"), F.lit("%"))
+
+
+def month_label(d: Column | str) -> Column:
+    """'March 2026'."""
+    return F.date_format(col_of(d), "MMMM yyyy")
+
+
+def long_date_label(d: Column | str) -> Column:
+    """'March 04, 2026'."""
+    return F.date_format(col_of(d), "MMMM dd, yyyy")
 
 
 def weekday_label(d: Column | str) -> Column:

@@ -260,3 +260,20 @@ def time_to_sellout(labeled: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("_q")[1].alias("p90_minutes"),
         )
     )
+
+
+def monthly_bulletin(preferred_rows: DataFrame) -> DataFrame:
+    """Each course's month as text: one line per service date with its price, gap
+    to the market, occupancy and price position; ``-`` stands for a missing value."""
+    values = [
+        F.concat(F.lit("$"), C.whole("average_price")),
+        C.format_gap("price_gap_percent"),
+        F.concat(C.whole("occupancy_percent"), F.lit("%")),
+        F.col("price_position_flag"),
+    ]
+    text = F.concat_ws(", ", *[F.coalesce(v, F.lit("-")) for v in values])
+    line = F.concat(C.long_date_label("tee_date"), F.lit(": "), text)
+    months = preferred_rows.groupBy("course_name", C.month_label("tee_date").alias("month_label")).agg(
+        F.array_sort(F.collect_list(F.struct("tee_date", line.alias("line")))).alias("lines")
+    )
+    return months.select("course_name", "month_label", C.course_label("course_name").alias("course_label"), F.col("lines.line").alias("lines"))

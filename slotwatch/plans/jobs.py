@@ -275,6 +275,10 @@ def calendar_month(spark: SparkSession, base_dir: str, settings: MarketSettings
     return DV.calendar_month(spark, preferred, settings.calendar_year, settings.calendar_month)
 
 
+def monthly_bulletin(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return DV.monthly_bulletin(preferred_channel_all_courses(spark, base_dir, settings))
+
+
 def filter_options(spark: SparkSession, base_dir: str, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     return DV.filter_options(
         daily_market_report(spark, base_dir, settings), benchmark_report_all(spark, base_dir, settings)
