@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.llm.storage import stored
@@ -67,6 +67,16 @@ def differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return both.where(~F.col("left_hash").eqNullSafe(F.col("right_hash")))
 
 
+def only_here(records: DataFrame, other: DataFrame) -> DataFrame:
+    """Records that the other replica lacks, numbered within their offset.
+
+    Several may share an offset, of which some can be intact.
+    """
+    lacking = records.join(other, ["file", "offset", "length", "hash"], "left_anti")
+    place = Window.partitionBy("file", "offset").orderBy("length", "hash")
+    return lacking.withColumn("number", F.row_number().over(place))
+
+
 def audit(left: HashTree, right: HashTree) -> DataFrame:
     """The records that differ between two replicas.
 
@@ -85,18 +95,22 @@ def audit(left: HashTree, right: HashTree) -> DataFrame:
         ]
         bad = differing(*below, ["file", "node"]).select("file", "node")
     bad = stored(bad, "damaged-ranges")
-    sides = [
+    held = [
         tree.levels[0]
         .withColumn("node", F.shiftright("offset", RANGE_BITS))
         .join(bad, ["file", "node"], "left_semi")
-        .select("file", "offset", F.col("length").alias(f"{side}_length"), "hash")
-        for side, tree in (("left", left), ("right", right))
+        .select("file", "offset", "length", "hash")
+        for tree in (left, right)
+    ]
+    sides = [
+        only_here(held[0], held[1]).withColumnRenamed("length", "left_length"),
+        only_here(held[1], held[0]).withColumnRenamed("length", "right_length"),
     ]
     status = (
         F.when(F.col("left_hash").isNull(), "missing left")
         .when(F.col("right_hash").isNull(), "missing right")
         .otherwise("changed")
     )
-    return differing(*sides, ["file", "offset"]).select(
+    return differing(*sides, ["file", "offset", "number"]).select(
         "file", "offset", status.alias("status"), "left_length", "right_length", "left_hash", "right_hash"
     )

@@ -14,7 +14,6 @@ the input are kept (a column named like an output is replaced).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ NGRAM = 3
 BLOCK_BYTES = 2_000_000
 #: What a further language must gain in log-likelihood, times log(pieces + 1).
 PENALTY = 4.0
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -163,10 +161,14 @@ def proportions(texts: list[str], model: LanguageModel) -> np.ndarray:
     return chosen
 
 
+def holds_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def has_letter(text: Column) -> Column:
     @F.pandas_udf("boolean")
     def look(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+        return pd.Series([holds_letter(t) for t in texts], dtype=bool)
 
     return look(text)
 
@@ -179,7 +181,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def judge(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
         out = [(UNDETERMINED, 0.0, [])] * len(texts)
-        at = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if model.languages else []
+        at = [i for i, t in enumerate(texts) if holds_letter(t)] if model.languages else []
         done = 0
         for block in blocks([texts.iloc[i] for i in at]):
             for row in proportions(block, model):

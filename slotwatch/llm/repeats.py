@@ -258,7 +258,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     found = repeated_passages(rows).select(
         "i", "h", F.transform("spans", lambda s: F.array(s[0] + F.col("at"), s[1] + F.col("at") + LENGTH - 1)).alias("s")
     )
-    found = found.groupBy("i", "h").agg(F.flatten(F.collect_list("s")).alias("_spans"))
+    found = found.groupBy(F.col("i").alias("_of"), F.col("h").alias("_text")).agg(
+        F.flatten(F.collect_list("s")).alias("_spans")
+    )
 
     @F.pandas_udf("removed array<array<long>>, kept binary")
     def drop(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -277,7 +279,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     columns = [c for c in docs.columns if c.lower() not in ("removed", "kept")]
     marked = docs.select(*columns, F.col(id_col).cast("long").alias("_i"), text_hash.alias("_h"))
-    same = marked["_i"].eqNullSafe(found["i"]) & (marked["_h"] == found["h"])
+    same = F.col("_i").eqNullSafe(F.col("_of")) & (F.col("_h") == F.col("_text"))
     judged = marked.join(found, same, "left").withColumn("_out", drop(F.col(text_col), F.col("_spans")))
     return judged.select(*columns, "_out.removed", "_out.kept")
 

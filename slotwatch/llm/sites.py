@@ -14,7 +14,8 @@ small.
 
 Defined cases: a null url or one without ``://`` has an empty host and path and
 is allowed; null html has no links; repeated pages are judged each; without
-pages or rules the result is empty or all allowed.
+pages or rules the result is empty or all allowed. Columns of the pages named like
+added ones are replaced; names beginning with ``_`` are for the module's own use.
 """
 
 from __future__ import annotations
@@ -135,9 +136,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame, how: Spreading = Spreading()
         hosts.select("host", F.explode(host_and_parents(F.col("host"))).alias("above"))
         .join(fitting, "above")
         .groupBy("host")
-        .agg(F.collect_list("r").alias("rules"))
+        .agg(F.collect_list("r").alias("_rules"))
     )
-    matches = F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"]))
+    matches = F.filter("_rules", lambda r: F.startswith(F.col("path"), r["path"]))
     ruled = placed.join(by_host, "host", "left").withColumn("_rule", F.array_max(matches))
 
     share = lambda verdict: F.avg(F.when(F.col("_rule.verdict") == verdict, 1.0).otherwise(0.0))

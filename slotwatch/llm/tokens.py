@@ -9,8 +9,6 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Where white space runs together, its tokens depend on what surrounds it.
-SPACE_RUN = re.compile(r"\s | \s")
 WORDS_KEPT = 800_000
 
 
@@ -23,7 +21,10 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Where white space runs together, its tokens depend on what surrounds it;
+        #: a special token written out in a text ends the words around it.
+        self.joined = re.compile("|".join([r"\s | \s", *special]))
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.opens = np.zeros(max(vocab.values()) + 1, bool)
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
@@ -53,7 +54,7 @@ class WordEncoder:
             self.known[word] = data[a:b]
 
     def encode(self, text: str) -> np.ndarray:
-        if SPACE_RUN.search(text):
+        if self.joined.search(text):
             return self.whole(text)
         first, *words = text.split(" ")
         if "" in words:  # a space at the end

@@ -20,6 +20,7 @@ from slotwatch.llm.lines import drop_repeated_lines
 from slotwatch.llm.packing import pack_documents, plan_sequences
 from slotwatch.llm.repeats import drop_repeated_passages
 from slotwatch.llm.similar import near_duplicates
+from slotwatch.llm.tokens import WordEncoder
 from slotwatch.llm.toxicity import learn_toxicity, score_toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -111,6 +112,19 @@ def test_repeated_passages_match_plain_search(docs, nothing, monkeypatch, crowd)
     assert drop_repeated_passages(nothing).count() == 0
 
 
+def test_columns_named_like_internal_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "x" * 250, "a", "b"), (2, "y" + "x" * 230, "c", "d")], "doc_id long, text string, h string, i string")
+    got = sorted((r.doc_id, r.h, r.i, bytes(r.kept)) for r in drop_repeated_passages(docs).collect())
+    assert got == [(1, "a", "b", b""), (2, "c", "d", b"y")]
+
+
+def test_special_tokens_in_texts_are_those_of_the_tokenizer():
+    plain, words = Tokenizer.from_file(TOKENIZER), WordEncoder(TOKENIZER)
+    special = next(iter(plain.get_added_tokens_decoder().values())).content
+    for text in (f"a b{special}c d", f"{special}", f"one {special} two, {special}", "one two"):
+        assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_holds_every_token_once(docs, nothing):
     room = 256
     got = pack_documents(docs, TOKENIZER, room).toPandas()
@@ -205,7 +219,7 @@ def test_languages_and_mixtures(spark, nothing):
     letters = {"aa": "abcdefg", "bb": "hijklmn", "cc": "opqrstu"}
     known = [(k, prose(k, 80, s), lang) for k, (lang, s) in enumerate(list(letters.items()) * 20)]
     model = learn_languages(spark.createDataFrame(known, "doc_id long, text string, lang string"))
-    asked = [prose(900, 90, letters["bb"]), prose(901, 90, letters["aa"]) + " " + prose(902, 40, letters["cc"]), None, "", "1 2"]
+    asked = [prose(900, 90, letters["bb"]), prose(901, 90, letters["aa"]) + " " + prose(902, 40, letters["cc"]), None, "", "1 2 ½ ²"]
     docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
     got = [r.languages for r in identify_languages(docs, model).orderBy("doc_id").collect()]
     assert got == [["bb"], ["aa", "cc"], [], [], []]

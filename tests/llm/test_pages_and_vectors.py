@@ -89,6 +89,21 @@ def test_audit_finds_each_damaged_record(spark):
     assert audit(tree([]), tree([])).count() == 0
 
 
+def test_intact_records_that_share_an_offset_are_no_damage(spark):
+    rows = [("a", 0, b"one"), ("a", 0, b"two"), ("a", 9, b"three")]
+    trees = [
+        build_tree(hash_records(spark.createDataFrame(own, "file string, offset long, record binary")))
+        for own in (rows, [*rows[:2], ("a", 9, b"thr3e")])
+    ]
+    assert [(r.offset, r.status) for r in audit(*trees).collect()] == [(9, "changed")]
+
+
+def test_pages_may_have_a_column_named_rules(spark):
+    pages = spark.createDataFrame([("http://a.io/x", None, "mine")], "url string, html string, rules string")
+    [page] = judge_pages(pages, spark.createDataFrame([("a.io", "/", "block")], RULES)).collect()
+    assert (page.rules, page.rule, page.verdict) == ("mine", "a.io/", "block")
+
+
 def plain_nearest(rows, k):
     own = [(i, np.array(v)) for i, v in rows]
     for q, query in own:
