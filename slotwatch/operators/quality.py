@@ -23,7 +23,7 @@ def quality_checks(channels: tuple[str, ...]) -> list[tuple[str, "F.Column"]]:
         ("tee_time_malformed", tee_time.isNotNull() & ~tee_time.rlike(C.PADDED_TIME_PATTERN)),
         (
             "course_name_untidy",
-            course.isNotNull() & (course.rlike(r"^\s|\s$") | (course != F.lower(course))),
+            course.isNotNull() & (course.rlike(r"(?U)^\s|\s$") | (course != F.lower(course))),
         ),
         (
             "scrape_after_service",

@@ -9,6 +9,7 @@ from slotwatch.models.sellout import slot_examples
 from slotwatch.operators import benchmark_views as BV
 from slotwatch.operators import scrapes as SC
 from slotwatch.operators.canonical import canonicalize
+from slotwatch.operators.quality import data_quality_report
 from slotwatch.plans import reports as R
 from slotwatch.sources.dimensions import AliasMap, alias_map_from
 from slotwatch.sources.observations import OBSERVATION_SCHEMA
@@ -78,6 +79,12 @@ def test_later_scrapes_leave_earlier_features_alone(spark):
     assert ratios == {"07:00": 1.0, "07:10": 1.0, "07:20": 2.0}
 
 
+def test_names_with_any_white_space_at_an_end_are_untidy(spark):
+    rows = [(name, "brand", at(1, 1), DAY, "07:00", 1.0) for name in ("a\u00a0", "\u2003a", "a b", "A")]
+    checks = {r["check"]: r.failing for r in data_quality_report(obs(spark, rows), ("brand",)).collect()}
+    assert checks["course_name_untidy"] == 3
+
+
 def test_many_aliases_are_joined(spark):
     many = spark.range(20_000).selectExpr("concat('raw', id) as raw_name", "concat('course', id % 7) as canonical_name")
     rows = obs(spark, [(n, "brand", at(1, 1), DAY, "07:00", 1.0) for n in ("raw19999", "other", None)])
