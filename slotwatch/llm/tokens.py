@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import cache
 from itertools import islice
 
@@ -21,15 +20,13 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        #: Where white space runs together, its tokens depend on what surrounds it;
-        #: a special token written out in a text ends the words around it.
-        self.joined = re.compile("|".join([r"\s | \s", *special]))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.opens = np.zeros(max(vocab.values()) + 1, bool)
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
         self.opens[[i for t, i in vocab.items() if t.startswith(space)]] = True
         self.known: dict[str, bytes] = {}
+        self.firsts: dict[str, bytes] = {}
         self.mark = {m: self.whole(m).tobytes() for m in ",."}
 
     def whole(self, text: str) -> np.ndarray:
@@ -53,21 +50,30 @@ class WordEncoder:
         for word, a, b in zip(words, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
             self.known[word] = data[a:b]
 
+    def joined(self, word: str) -> bool:
+        """Whether a word's tokens can depend on what surrounds it: white space at its
+        ends runs together with a space beside it, a special token cuts through words."""
+        return not word or word[0].isspace() or word[-1].isspace() or any(t in word for t in self.special)
+
     def encode(self, text: str) -> np.ndarray:
-        if self.joined.search(text):
-            return self.whole(text)
         first, *words = text.split(" ")
-        if "" in words:  # a space at the end
-            return self.whole(text)
+        if first not in self.firsts:
+            if self.joined(first):
+                return self.whole(text)
+            if len(self.firsts) > WORDS_KEPT:
+                self.firsts.clear()
+            self.firsts[first] = self.whole(first).tobytes()
         new = set(words).difference(self.known)
         if new:
+            if any(map(self.joined, new)):
+                return self.whole(text)
             if len(self.known) > WORDS_KEPT:
                 for word in list(islice(self.known, WORDS_KEPT // 2)):
                     del self.known[word]
                 new = set(words).difference(self.known)
             self.learn(list(new))
-        rest = b"".join(map(self.known.__getitem__, words))
-        return np.concatenate((self.whole(first), np.frombuffer(rest, np.uint32)))
+        ids = [self.firsts[first], *map(self.known.__getitem__, words)]
+        return np.frombuffer(b"".join(ids), np.uint32)
 
 
 @cache
