@@ -9,7 +9,7 @@ overlap counted along common beginnings and leaves a branch once the shingles
 that remain cannot reach the threshold.
 
 Only links between components are looked for, not all similar pairs. Every set
-first visits the largest group it is posted in, which links most copies; then
+first visits two of the groups it is posted in, which links most copies; then
 the groups that still hold several components are walked until no two of their
 sets can be linked any more. Large groups are split into cells that meet in
 pairs. Equal sets are one node from the start.
@@ -235,9 +235,9 @@ def posted(sets: DataFrame) -> DataFrame:
 
 
 def grouped(postings: DataFrame) -> DataFrame:
-    """Rows (group, members, cells, lo, hi, node): sets posted under one shingle.
+    """Rows (group, members, cells, lo, hi, shingles, node): sets posted under one shingle.
 
-    Shingles under which the same sets are posted make one group.
+    The shingles under which the same sets are posted make one group.
     """
     same = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"same{k}") for k in range(2)]
     groups = postings.groupBy("token").agg(
@@ -248,7 +248,7 @@ def grouped(postings: DataFrame) -> DataFrame:
         *same,
     )
     groups = groups.where("members > 1").groupBy("members", "cells", "lo", "hi", "same0", "same1")
-    groups = groups.agg(F.min("token").alias("token")).drop("same0", "same1")
+    groups = groups.agg(F.min("token").alias("token"), F.count("*").alias("shingles")).drop("same0", "same1")
     return postings.join(groups, "token").withColumnRenamed("token", "group").drop("n")
 
 
@@ -257,9 +257,14 @@ def cell_of(node: str) -> Column:
 
 
 def first_visits(groups: DataFrame) -> DataFrame:
-    """Every set in its largest group; two members of a split group visit all its cells."""
-    largest = F.max(F.struct("members", "group", "cells", "lo", "hi")).alias("g")
-    chosen = groups.groupBy("node").agg(largest).select("node", "g.*")
+    """Every set in two groups: its largest, and the one with the most shingles in common.
+
+    Two members of a split group visit all its cells.
+    """
+    place = F.struct("group", "cells", "lo", "hi")
+    best = [F.max(F.struct(*first, place.alias("place")))["place"] for first in (["members"], ["shingles", "members"])]
+    chosen = groups.groupBy("node").agg(F.array_distinct(F.array(*best)).alias("places"))
+    chosen = chosen.select("node", F.explode("places").alias("place")).select("node", "place.*")
     everywhere = chosen.where("cells > 1").select("group", "cells", F.explode(F.array("lo", "hi")).alias("node"))
     everywhere = everywhere.distinct().withColumn("cell", F.explode(F.expr("sequence(0L, cells - 1)")))
     visits = chosen.select("group", cell_of("node").alias("cell"), "node")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from slotwatch.llm import repeats
+from slotwatch.llm import repeats, similar
 from slotwatch.llm.language import identify_languages, learn_languages
 from slotwatch.llm.leaks import build_index, find_leaks, leaks_in, search, terms, words
 from slotwatch.llm.lines import drop_repeated_lines
@@ -78,7 +78,10 @@ def test_lines_match_plain_counting(docs, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, nothing):
+@pytest.mark.parametrize("cell", [similar.CELL, 100])
+def test_near_duplicates_match_all_pairs(docs, nothing, monkeypatch, cell):
+    monkeypatch.setattr(similar, "CELL", cell)
+
     def shingles(text):
         own = (text or "").encode().lower().split()
         return {tuple(own[k : k + 5]) for k in range(max(1, len(own) - 4))} if own else set()
