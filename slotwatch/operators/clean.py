@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwatch.functions import columns as C
 from slotwatch.operators.canonical import canonicalize
-from slotwatch.operators.lifecycle import SLOT_KEY
+from slotwatch.operators.lifecycle import SLOT_KEY, series_together
 from slotwatch.sources.dimensions import AliasMap
 from slotwatch.sources.observations import OBSERVATION_COLUMNS
 
 SIGHTING_KEY = [*SLOT_KEY, "scrape_timestamp"]
+#: Every character that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
 
 
 def trimmed(text: Column | str) -> Column:
     """Text without white space of any kind at its ends."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def padded_time(tee_time: Column) -> Column:
     """``7:05`` as ``07:05``; null if it is no time of day."""
-    return F.when(C.tee_hour(tee_time).isNotNull(), F.lpad(tee_time, 5, "0"))
+    return F.when(tee_time.rlike(TIME_PATTERN), F.lpad(tee_time, 5, "0"))
 
 
 def judged_sightings(obs: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def judged_sightings(obs: DataFrame) -> DataFrame:
 def clean_rows(judged: DataFrame, aliases: AliasMap) -> DataFrame:
     """One row per (course, channel, service date, tee time, scrape): its highest
     price and how many sightings were merged."""
-    named = canonicalize(judged.where("reason is null").select("tidy.*"), aliases)
+    named = series_together(canonicalize(judged.where("reason is null").select("tidy.*"), aliases))
     return named.groupBy(*SIGHTING_KEY).agg(F.max("price").alias("price"), F.count(F.lit(1)).alias("sightings"))
 
 
