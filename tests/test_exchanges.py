@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from slotwatch.operators import clean
+from slotwatch.operators import clean, scrapes
 from slotwatch.sources.observations import OBSERVATION_SCHEMA
 
 EXCHANGE = "Exchange hashpartitioning"
@@ -19,6 +20,13 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(
+    "report", [scrapes.scrape_deltas], ids=lambda f: f.__name__
+)
+def test_sightings_move_once(spark, report):
+    assert plan_of(report(sightings(spark))).count(EXCHANGE) == 1
+
+
 def test_white_space_of_every_kind_is_trimmed_without_patterns(spark):
     kinds = [chr(i) for i in range(1, 0x3100) if i not in (0x1C, 0x1D, 0x1E, 0x1F) and chr(i).isspace()]
     texts = spark.createDataFrame([(f"{c}{c}a{c}b{c}", f"a{c}b") for c in kinds] + [("\u200ba\x1c", "\u200ba\x1c")], "text string, tidy string")
