@@ -13,8 +13,10 @@ from slotwatch.operators.lifecycle import (
     DAY_KEY,
     SLOT_KEY,
     drop_null_keys,
+    series_together,
     with_as_of_date,
 )
+from slotwatch.operators.scrapes import number_scrapes
 
 OPEN, PRICE, GONE = "OPEN", "PRICE", "GONE"
 
@@ -27,23 +29,19 @@ def listing_intervals(obs: DataFrame) -> DataFrame:
     else GONE. A slot that returns starts a new run. Its price at a scrape is the
     highest one listed there; a missing price equals only a missing price.
 
-    Each scrape learns which one follows it from the distinct scrapes alone, so
-    no task holds a whole series with all its tee times.
+    The sightings move once: a series' scrapes are numbered where its rows lie,
+    and a run goes on while its numbers follow each other.
     """
     base = drop_null_keys(obs, [*DAY_KEY, "scrape_timestamp"])
-    series = Window.partitionBy(*DAY_KEY).orderBy("scrape_timestamp")
-    scrapes = base.select(*DAY_KEY, "scrape_timestamp").distinct()
-    scrapes = scrapes.withColumn("next_scrape", F.lead("scrape_timestamp").over(series))
-    listed = base.groupBy(*SLOT_KEY, "scrape_timestamp").agg(F.max("price").alias("price"))
-    listed = listed.join(scrapes, [*DAY_KEY, "scrape_timestamp"])
+    listed = series_together(base).groupBy(*SLOT_KEY, "scrape_timestamp").agg(F.max("price").alias("price"))
+    listed = number_scrapes(listed)
 
-    slot = Window.partitionBy(*SLOT_KEY).orderBy("scrape_timestamp")
-    goes_on = F.lag("next_scrape").over(slot).eqNullSafe(F.col("scrape_timestamp")) & F.lag("price").over(
-        slot
-    ).eqNullSafe(F.col("price"))
+    slot = Window.partitionBy(*SLOT_KEY).orderBy("_idx")
+    follows = F.lag("_idx").over(slot).eqNullSafe(F.col("_idx") - 1)
+    goes_on = follows & F.lag("price").over(slot).eqNullSafe(F.col("price"))
     end = (
-        F.when(F.col("next_scrape").isNull(), OPEN)
-        .when(F.lead("scrape_timestamp").over(slot) == F.col("next_scrape"), PRICE)
+        F.when(F.col("_idx") == F.col("_n"), OPEN)
+        .when(F.lead("_idx").over(slot) == F.col("_idx") + 1, PRICE)
         .otherwise(GONE)
     )
     marked = listed.withColumns({"_starts": F.when(goes_on, 0).otherwise(1), "_end": end})
