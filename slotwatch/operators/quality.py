@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwatch.functions import columns as C
+from slotwatch.operators.lifecycle import series_together
 from slotwatch.sources.observations import OBSERVATION_COLUMNS
 
 
@@ -86,7 +87,7 @@ def duplicate_sightings(obs: DataFrame) -> DataFrame:
     equal to null), as exact copies or with conflicting prices."""
     key = ["course_name", "source_channel", "tee_date", "tee_time", "scrape_timestamp"]
     groups = (
-        obs.filter(F.col("scrape_timestamp").isNotNull())
+        series_together(obs.filter(F.col("scrape_timestamp").isNotNull()))
         .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("copies"),

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from slotwatch.operators import clean, intervals, scrapes
+from slotwatch.operators import clean, intervals, quality, scrapes
 from slotwatch.sources.observations import OBSERVATION_SCHEMA
 
 EXCHANGE = "Exchange hashpartitioning"
@@ -21,7 +21,7 @@ def plan_of(df):
 
 
 @pytest.mark.parametrize(
-    "report", [scrapes.scrape_deltas, intervals.listing_intervals], ids=lambda f: f.__name__
+    "report", [scrapes.scrape_deltas, intervals.listing_intervals, quality.duplicate_sightings], ids=lambda f: f.__name__
 )
 def test_sightings_move_once(spark, report):
     assert plan_of(report(sightings(spark))).count(EXCHANGE) == 1
