@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwatch.functions import columns as C
-from slotwatch.operators.lifecycle import series_together
+from slotwatch.operators.lifecycle import dealt_out, series_together
 from slotwatch.sources.observations import OBSERVATION_COLUMNS
 
 
@@ -38,12 +38,12 @@ def data_quality_report(obs: DataFrame, channels: tuple[str, ...]) -> DataFrame:
     """One row per check: failing rows and the table's total rows.
 
     Repeated rows need identical rows brought together, so the sightings are
-    grouped by all six columns once (partial aggregation merges copies inside
-    each task first); every other check is a function of the row and is
-    summed over those groups weighted by their copy count. One scan, one
-    shuffle.
+    grouped by all six columns once; every other check is a function of the
+    row and is summed over those groups weighted by their copy count. One
+    scan, one shuffle. Rows are dealt out before they are grouped: few are
+    copies, so grouping a large file's rows first would only fill memory.
     """
-    grouped = obs.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = dealt_out(obs, OBSERVATION_COLUMNS).groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     copies = F.col("_copies")
     checks = quality_checks(channels)
     totals = grouped.agg(

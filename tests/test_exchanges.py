@@ -27,6 +27,11 @@ def test_sightings_move_once(spark, report):
     assert plan_of(report(sightings(spark))).count(EXCHANGE) == 1
 
 
+def test_quality_checks_group_rows_after_they_are_dealt_out(spark):
+    before_exchange = plan_of(quality.data_quality_report(sightings(spark), ("brand",))).rpartition(EXCHANGE)[2]
+    assert "HashAggregate" not in before_exchange
+
+
 def test_white_space_of_every_kind_is_trimmed_without_patterns(spark):
     kinds = [chr(i) for i in range(1, 0x3100) if i not in (0x1C, 0x1D, 0x1E, 0x1F) and chr(i).isspace()]
     texts = spark.createDataFrame([(f"{c}{c}a{c}b{c}", f"a{c}b") for c in kinds] + [("\u200ba\x1c", "\u200ba\x1c")], "text string, tidy string")
