@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions import columns as C
+from slotwatch.llm.storage import stored
 from slotwatch.operators.lifecycle import DAY_KEY, SLOT_KEY, drop_null_keys
 
 KINDS = ["course_name", "source_channel", "weekday", "tee_hour"]
@@ -85,7 +86,11 @@ def chance_at(odds: Column, fall: float, percent: Column) -> Column:
 
 
 def price_recommendation(slots: DataFrame, learn_range: tuple[dt.date, dt.date], advise_from: dt.date) -> DataFrame:
-    """The price with the highest expected fee for each slot of :func:`priced_slots` from ``advise_from`` on."""
+    """The price with the highest expected fee for each slot of :func:`priced_slots` from ``advise_from`` on.
+
+    Learning reads the slots many times, so they are stored first.
+    """
+    slots = stored(slots, "priced-slots")
     past = slots.where(F.col("tee_date").between(*map(F.lit, learn_range)))
     # the same rows in the same tasks give the same model
     past = past.repartition(FIT_TASKS, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
