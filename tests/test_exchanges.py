@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwatch.models.pricing import price_recommendation, priced_slots
-from slotwatch.operators import clean, intervals, quality, scrapes
+from slotwatch.operators import clean, intervals, lifecycle, quality, scrapes
 from slotwatch.sources.observations import OBSERVATION_SCHEMA
 
 EXCHANGE = "Exchange hashpartitioning"
@@ -22,7 +22,9 @@ def plan_of(df):
 
 
 @pytest.mark.parametrize(
-    "report", [scrapes.scrape_deltas, intervals.listing_intervals, quality.duplicate_sightings], ids=lambda f: f.__name__
+    "report",
+    [scrapes.scrape_deltas, intervals.listing_intervals, quality.duplicate_sightings, lifecycle.slot_lifecycle_status],
+    ids=lambda f: f.__name__,
 )
 def test_sightings_move_once(spark, report):
     assert plan_of(report(sightings(spark))).count(EXCHANGE) == 1
