@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from slotwatch.models.pricing import price_recommendation, priced_slots
 from slotwatch.operators import clean, intervals, lifecycle, quality, scrapes
+from slotwatch.plans.refresh import channel_availability_store
+from slotwatch.sources.dimensions import AliasMap
 from slotwatch.sources.observations import OBSERVATION_SCHEMA
 
 EXCHANGE = "Exchange hashpartitioning"
@@ -30,6 +32,12 @@ def test_sightings_move_once(spark, report):
     assert plan_of(report(sightings(spark))).count(EXCHANGE) == 1
 
 
+def test_slots_are_grouped_by_hash_for_availability(spark, tmp_path):
+    upkeep = channel_availability_store(spark, str(tmp_path), AliasMap(), ("brand",), "brand").upkeep
+    reduced = upkeep.reduce(sightings(spark))
+    assert "SortAggregate" not in plan_of(reduced) and "SortAggregate" not in plan_of(upkeep.merge(reduced))
+
+
 def test_quality_checks_group_rows_after_they_are_dealt_out(spark):
     before_exchange = plan_of(quality.data_quality_report(sightings(spark), ("brand",))).rpartition(EXCHANGE)[2]
     assert "HashAggregate" not in before_exchange
