@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwatch.models.pricing import price_recommendation, priced_slots
 from slotwatch.operators import clean, intervals, lifecycle, quality, scrapes
-from slotwatch.plans.refresh import channel_availability_store
+from slotwatch.plans.refresh import channel_availability_store, scrape_volume_store
 from slotwatch.sources.dimensions import AliasMap
 from slotwatch.sources.observations import OBSERVATION_SCHEMA
 
@@ -38,6 +38,13 @@ def test_slots_are_grouped_by_hash_for_availability(spark, tmp_path):
     assert "SortAggregate" not in plan_of(reduced) and "SortAggregate" not in plan_of(upkeep.merge(reduced))
 
 
+def test_stored_scrapes_move_once_to_be_counted_by_hour(spark, tmp_path):
+    upkeep = scrape_volume_store(spark, str(tmp_path)).upkeep
+    stored = spark.createDataFrame([], upkeep.reduce(sightings(spark)).schema)
+    together = lifecycle.dealt_out(stored, upkeep.group)
+    assert plan_of(upkeep.derive(upkeep.merge(together))).count(EXCHANGE) == 1
+
+
 def test_quality_checks_group_rows_after_they_are_dealt_out(spark):
     before_exchange = plan_of(quality.data_quality_report(sightings(spark), ("brand",))).rpartition(EXCHANGE)[2]
     assert "HashAggregate" not in before_exchange
